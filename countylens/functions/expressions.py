@@ -79,20 +79,20 @@ def label_bands(score, bands=LEVEL_BANDS, top: str = TOP_LEVEL) -> Column:
 
 def parse_date(c, fmt: str) -> Column:
     """Text to date with pattern ``fmt``; text that does not parse gives null."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 def report_date_from_file(c) -> Column:
     """The date of a daily case file named ``MM-dd-yyyy.csv``; null if unreadable."""
     token = F.regexp_extract(col(c), r"^(\d{2}-\d{2}-\d{4})\.csv$", 1)
-    return F.try_to_date(F.nullif(token, F.lit("")), F.lit("MM-dd-yyyy"))
+    return F.try_to_date(F.nullif(token, F.lit("")), "MM-dd-yyyy")
 
 
 def release_date_from_path(c) -> Column:
     """Release date of a forecast archive member: the first ``digits_digits_digits``
     in the path read as ``yyyy_MM_dd``; null when absent or unreadable."""
     token = F.regexp_extract(col(c), r"(\d+_\d+_\d+)", 1)
-    return F.try_to_date(F.nullif(token, F.lit("")), F.lit("yyyy_MM_dd"))
+    return F.try_to_date(F.nullif(token, F.lit("")), "yyyy_MM_dd")
 
 
 def dated_label(prefix: str, d, fmt: str = "MM_dd_yyyy") -> Column:
