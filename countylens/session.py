@@ -75,3 +75,15 @@ def output_root(spark: SparkSession) -> str:
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by writing it to the checkpoint folder.
+
+    Used where a costly intermediate is read by several later jobs (for
+    example the county health table, which every score reads). The files
+    live in the shared checkpoint folder, so losing an executor does not
+    force the spatial joins and lookups to run again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
