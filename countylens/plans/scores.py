@@ -287,3 +287,90 @@ def approx_percentile_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def preparedness_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     return refresh(spark, root, out or work_path(spark, "preparedness"))
+
+
+# Reference SQL (DuckDB) for the preparedness index computed from a county
+# health table registered as ``county_health`` and the ``state_areas`` table.
+INDEX_FROM_HEALTH_SQL = """
+WITH h AS (
+  SELECT c.*, s.st_total_population_2018 AS sp
+  FROM county_health AS c LEFT JOIN state_areas AS s USING (geoid_st)
+), imputed AS (
+  SELECT *, CASE WHEN svi_socioeconomic = -999
+                 THEN (SELECT avg(svi_socioeconomic) FROM county_health)
+                 ELSE svi_socioeconomic END AS svi
+  FROM h
+), rates AS (
+  SELECT *,
+    CAST(total_estimated_bed_40_mins AS DOUBLE) * 100000 / NULLIF(total_population_2018, 0) AS bed_rate,
+    CAST(total_staff AS DOUBLE) * 100000 / NULLIF(total_population_2018, 0) AS staff_rate,
+    CAST(total_staff_dt AS DOUBLE) * 100000 / NULLIF(total_population_2018, 0) AS staff_dt_rate,
+    icu_bed_max_needed * 100000 / NULLIF(sp, 0)
+      * (CAST(total_population_2018 AS DOUBLE) / NULLIF(sp, 0)) AS icu_rate,
+    icuover_max_needed * 100000 / NULLIF(sp, 0)
+      * (CAST(total_population_2018 AS DOUBLE) / NULLIF(sp, 0)) AS icuover_rate
+  FROM imputed
+), kept AS (
+  SELECT geoid, name, st_stusps, lat, lon, icuover_max_date, icu_bed_max_date,
+    coalesce(total_estimated_bed_40_mins, 0) AS total_estimated_bed_40_mins,
+    coalesce(bed_rate, 0) AS bed_rate, total_staff, total_staff_dt, staff_rate,
+    coalesce(staff_dt_rate, 0) AS staff_dt_rate, pct_65_over_2018, svi,
+    icu_bed_max_needed, icu_rate, icuover_max_needed, icuover_rate
+  FROM rates
+  WHERE pct_65_over_2018 IS NOT NULL AND svi IS NOT NULL
+), ext AS (
+  SELECT min(bed_rate) AS b_lo, max(bed_rate) AS b_hi,
+         min(-pct_65_over_2018) AS d_lo, max(-pct_65_over_2018) AS d_hi,
+         min(-icuover_rate) AS o_lo, max(-icuover_rate) AS o_hi
+  FROM kept
+), p_bed AS (SELECT geoid, NTILE(100) OVER (ORDER BY bed_rate, geoid) AS bed_score_1 FROM kept),
+p_staff AS (SELECT geoid, NTILE(100) OVER (ORDER BY staff_dt_rate, geoid) AS staff_score_1 FROM kept),
+p_staff2 AS (SELECT geoid, NTILE(100) OVER (ORDER BY staff_rate, geoid) AS staff_score_2
+             FROM kept WHERE staff_rate IS NOT NULL),
+p_dem AS (SELECT geoid, NTILE(100) OVER (ORDER BY -pct_65_over_2018, geoid) AS dem_score_1 FROM kept),
+p_se AS (SELECT geoid, NTILE(100) OVER (ORDER BY -svi, geoid) AS se_score_1 FROM kept),
+p_proj AS (SELECT geoid, NTILE(100) OVER (ORDER BY -icu_rate, geoid) AS proj_score_1
+           FROM kept WHERE icu_rate IS NOT NULL),
+scored AS (
+  SELECT k.*, p_bed.bed_score_1, p_staff.staff_score_1, p_staff2.staff_score_2,
+    p_dem.dem_score_1, p_se.se_score_1, p_proj.proj_score_1,
+    CAST(CASE WHEN ext.b_hi = ext.b_lo THEN 50
+              ELSE trunc((k.bed_rate - ext.b_lo) / (ext.b_hi - ext.b_lo) * 100) END AS INTEGER)
+      AS bed_score_2,
+    CAST(CASE WHEN ext.d_hi = ext.d_lo THEN 50
+              ELSE trunc((-k.pct_65_over_2018 - ext.d_lo) / (ext.d_hi - ext.d_lo) * 100) END
+         AS INTEGER) AS dem_score_2,
+    CAST(CASE WHEN k.icuover_rate IS NULL THEN NULL WHEN ext.o_hi = ext.o_lo THEN 50
+              ELSE trunc((-k.icuover_rate - ext.o_lo) / (ext.o_hi - ext.o_lo) * 100) END
+         AS INTEGER) AS proj_score_2
+  FROM kept AS k CROSS JOIN ext
+  LEFT JOIN p_bed USING (geoid) LEFT JOIN p_staff USING (geoid)
+  LEFT JOIN p_staff2 USING (geoid) LEFT JOIN p_dem USING (geoid)
+  LEFT JOIN p_se USING (geoid) LEFT JOIN p_proj USING (geoid)
+), composite AS (
+  SELECT *,
+    (bed_score_1 + staff_score_1 + dem_score_1 + se_score_1 + proj_score_1) / 5.0 AS prep_score,
+    (bed_score_1 + staff_score_1 + dem_score_1 + se_score_1 + proj_score_2) / 5.0
+      AS prep_score_old
+  FROM scored
+), p1 AS (SELECT geoid, NTILE(100) OVER (ORDER BY prep_score, geoid) AS prep_score_1
+          FROM composite WHERE prep_score IS NOT NULL),
+p2 AS (SELECT geoid, NTILE(100) OVER (ORDER BY prep_score_old, geoid) AS prep_score_2
+       FROM composite WHERE prep_score_old IS NOT NULL)
+SELECT geoid, name, st_stusps, total_estimated_bed_40_mins,
+  round_even(bed_rate, 0) AS total_estimated_bed_40_mins_100k,
+  bed_score_1, bed_score_2, total_staff, total_staff_dt,
+  staff_rate AS total_staff_100k, round_even(staff_dt_rate, 0) AS total_staff_dt_100k,
+  staff_score_1, staff_score_2,
+  round_even(pct_65_over_2018 * 10, 0) / 10 AS pct_65_over_2018, dem_score_1, dem_score_2,
+  round_even(svi * 100, 0) / 100 AS svi_socioeconomic, se_score_1,
+  icu_bed_max_needed, icu_rate AS icu_bed_max_needed_100k, icuover_max_needed,
+  round_even(icuover_rate * 100, 0) / 100 AS icuover_max_needed_100k,
+  proj_score_1, proj_score_2,
+  TRY_CAST(NULLIF(trim(lat), '') AS DOUBLE) AS lat, TRY_CAST(NULLIF(trim(lon), '') AS DOUBLE) AS lon,
+  icuover_max_date, icu_bed_max_date, prep_score, prep_score_old, prep_score_1, prep_score_2,
+  CASE WHEN prep_score_1 <= 20 THEN 'Very Low' WHEN prep_score_1 <= 40 THEN 'Low'
+       WHEN prep_score_1 <= 60 THEN 'Medium' WHEN prep_score_1 <= 80 THEN 'High'
+       WHEN prep_score_1 IS NOT NULL THEN 'Very High' END AS prep_level
+FROM composite LEFT JOIN p1 USING (geoid) LEFT JOIN p2 USING (geoid)
+"""
