@@ -13,9 +13,17 @@ exact in double precision, so border cases are decided exactly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Coordinate systems in degrees of longitude and latitude (treated as equal).
+DEGREE_SRIDS = (4269, 4326)
+# Spherical (web) Mercator, in metres, and the sphere radius it uses.
+MERCATOR_SRID = 3857
+MERCATOR_RADIUS = 6378137.0
+
 
 def _edge(ring: str, i: str) -> tuple[str, str, str, str]:
     """x/y of the start and end vertex of edge ``i`` (1-based end index) of ``ring``."""
@@ -143,3 +151,31 @@ def square(cx, cy, size: float) -> Column:
     def pt(x, y):
         return F.struct(x.alias("x"), y.alias("y"))
     return F.array(F.array(pt(x0, y0), pt(x1, y0), pt(x1, y1), pt(x0, y1), pt(x0, y0)))
+
+
+def _mercator_to_degrees(p) -> Column:
+    r = F.lit(MERCATOR_RADIUS)
+    lon = p["x"] / r * F.lit(180.0 / math.pi)
+    lat = (F.lit(2.0) * F.atan(F.exp(p["y"] / r)) - F.lit(math.pi / 2)) * F.lit(180.0 / math.pi)
+    return F.struct(lon.alias("x"), lat.alias("y"))
+
+
+def reproject_point(c, from_srid: int) -> Column:
+    """A point column in degrees; degree systems pass unchanged, Mercator is converted."""
+    c = F.col(c) if isinstance(c, str) else c
+    if from_srid in DEGREE_SRIDS:
+        return c
+    if from_srid == MERCATOR_SRID:
+        return F.when(c.isNotNull(), _mercator_to_degrees(c))
+    raise ValueError(f"unsupported coordinate system {from_srid}")
+
+
+def reproject_area(c, from_srid: int) -> Column:
+    """An area column in degrees; every vertex of every ring is converted."""
+    c = F.col(c) if isinstance(c, str) else c
+    if from_srid in DEGREE_SRIDS:
+        return c
+    if from_srid == MERCATOR_SRID:
+        return F.transform(c, lambda poly: F.transform(
+            poly, lambda ring: F.transform(ring, _mercator_to_degrees)))
+    raise ValueError(f"unsupported coordinate system {from_srid}")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions.expressions import usable_coordinates
 from countylens.operators.aggregates import concat_ordered, strict_median, strict_sum
+from countylens.operators.frames import filter_categories
 from countylens.operators.spatial import assign_points, join_meeting_areas, join_points_in_areas
 from countylens.sources.tables import scan_table
 
@@ -30,11 +31,11 @@ def located(df: DataFrame, lon: str, lat: str) -> DataFrame:
 
 
 def capacity_hospitals(hospitals: DataFrame) -> DataFrame:
-    return hospitals.where(F.col("hospital_t").isin(CAPACITY_TYPES))
+    return filter_categories(hospitals, {"hospital_t": CAPACITY_TYPES})
 
 
 def reach_areas(areas: DataFrame) -> DataFrame:
-    return areas.where(F.col("type").isin(REACH_TYPES) & (F.col("status") == REACH_STATUS))
+    return filter_categories(areas, {"type": REACH_TYPES, "status": [REACH_STATUS]})
 
 
 def hospital_county_pairs(hospitals: DataFrame, counties: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from countylens.functions import expressions as X
 from countylens.operators import aggregates as A
@@ -271,3 +271,57 @@ def test_county_rollup_columns(spark, small_root):
     assert "lodes_ed_bachelor_high_2017" in out.columns and "lodes__all_jobs_2012" in out.columns
     assert "f477_maxadup_diff__14dec_18dec_popsum" in out.columns
     check_primary_key(out, ["geoid_co"])
+
+
+def test_reproject_mercator(spark):
+    from countylens.functions.geometry import reproject_area, reproject_point
+    df = spark.createDataFrame([((0.0, 0.0), [[[(6378137.0 * 3.141592653589793, 0.0)]]])],
+                               StructType([StructField("p", POINT), StructField("a", AREA)]))
+    r = one(df.select(reproject_point("p", 3857).alias("p"), reproject_area("a", 3857).alias("a"),
+                      reproject_point("p", 4326).alias("same")))
+    assert (r.p.x, r.p.y) == (0.0, 0.0) and r.a[0][0][0].x == pytest.approx(180.0)
+    with pytest.raises(ValueError):
+        reproject_point("p", 2263)
+
+
+def test_read_zipped_csv_members(spark, scratch):
+    import zipfile
+
+    from pyspark.sql.types import DoubleType as D
+    from countylens.plans import forecast
+    from countylens.sources.archives import read_zipped_csv
+    # Made-up forecast rows for the test.
+    body = "V1,location_name,date,ICUbed_mean\n1,Alpha,2020-04-01,3.5\n2,Alpha,2020-04-02,\n"
+    for name, folder in [("a.zip", "2020_04_07.06.all"), ("b.zip", "2020_04_12.02.all")]:
+        with zipfile.ZipFile(f"{scratch}/{name}", "w") as zf:
+            zf.writestr(f"{folder}/Hospitalization_all_locs.csv", body)
+            zf.writestr(f"{folder}/Summary.csv", "x\n1\n")
+    schema = StructType([StructField("V1", LongType()), StructField("location_name", StringType()),
+                         StructField("date", StringType()), StructField("ICUbed_mean", D())])
+    df = read_zipped_csv(spark, scratch, "Hospitalization_all_locs.csv", schema)
+    rows = df.collect()
+    assert len(rows) == 4 and {r.ICUbed_mean for r in rows} == {3.5, None}
+    newest = forecast.newest_release(df).collect()[0]
+    assert str(newest.release_date) == "2020-04-12"
+
+
+def test_frame_operators(spark):
+    from countylens.operators import frames as Fr
+    df = spark.createDataFrame([("a", 1, -999, None, "x"), (None, 2, 5, 3, "y")],
+                               "Key string, Confirmed_1 long, beds long, staff long, name string")
+    assert Fr.select_matching(df, ["Key"], prefixes=["confirmed"], suffixes=["AME"]).columns == \
+        ["Key", "Confirmed_1", "name"]
+    assert Fr.clean_column_names(df).columns[:2] == ["key", "confirmed_1"]
+    filled = Fr.fill_missing(df, ["staff"]).collect()
+    assert [r.staff for r in filled] == [0, 3]
+    sent = Fr.fill_missing(df, ["beds", "staff"], 0, sentinel=-999).collect()
+    assert [(r.beds, r.staff) for r in sent] == [(0, None), (5, 3)]
+    right = spark.createDataFrame([(None, "n"), ("a", "m")], "k string, name string")
+    joined = Fr.left_lookup(df, right, {"Key": "k"}).orderBy("Confirmed_1").collect()
+    assert [r.name_y for r in joined] == ["m", "n"]
+    assert Fr.filter_categories(df, {"name": ["x"]}).count() == 1
+    done = spark.createDataFrame([("a",)], "Key string")
+    assert Fr.pending(df.where("Key is not null"), done, "Key").count() == 0
+    assert Fr.append_rows(df, df).count() == 4
+    assert Fr.select_columns(df, ["name"], rename={"name": "n"}, drop=["beds"]).columns == \
+        ["n", "Key", "Confirmed_1", "staff"]
