@@ -40,3 +40,41 @@ def read_daily_report_csv(spark: SparkSession, path: str,
             .option("mode", "FAILFAST")
             .csv(path)
             .withColumn("source_file", F.col("_metadata.file_name")))
+
+
+# Widest header a daily file is expected to have; lines are split into this
+# many text fields before columns are matched by name.
+MAX_FIELDS = 40
+# A header line is recognised by this column name.
+HEADER_MARKER = "Confirmed"
+
+
+def scan_daily_reports(spark: SparkSession, path: str,
+                       schema: StructType = DAILY_REPORT_SCHEMA) -> DataFrame:
+    """Read daily case files whose headers differ, matching columns by name.
+
+    Files gain, lose and reorder columns over time, so one positional schema
+    cannot read them all. Every line is parsed by Spark's CSV parser into
+    plain text fields (quotes and embedded commas handled); each file's
+    header line gives the position of every named column, and the declared
+    columns are picked by that position and cast to their types. Columns a
+    file lacks are null. The header lookup has one row per file and is
+    joined back by file name. A file without a header line yields no rows.
+    """
+    generic = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
+    fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_FIELDS)])
+    lines = (spark.read.text(path)
+             .select(F.col("_metadata.file_name").alias("source_file"),
+                     F.from_csv("value", generic).alias("f"))
+             .select("source_file", fields.alias("fields")))
+    # Short lines leave null fields, and array_contains is then null, not false.
+    is_header = F.coalesce(F.array_contains("fields", HEADER_MARKER), F.lit(False))
+    headers = (lines.where(is_header)
+               .groupBy("source_file").agg(F.first("fields").alias("header")))
+    rows = lines.where(~is_header).join(headers, "source_file", "inner")
+    picked = []
+    for f in schema.fields:
+        pos = F.array_position("header", f.name).cast("int")
+        value = F.nullif(F.element_at("fields", F.greatest(pos, F.lit(1))), F.lit(""))
+        picked.append(F.when(pos > 0, value.try_cast(f.dataType)).alias(f.name))
+    return rows.select(*picked, "source_file")

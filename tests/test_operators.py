@@ -325,3 +325,24 @@ def test_frame_operators(spark):
     assert Fr.append_rows(df, df).count() == 4
     assert Fr.select_columns(df, ["name"], rename={"name": "n"}, drop=["beds"]).columns == \
         ["n", "Key", "Confirmed_1", "staff"]
+
+
+def test_daily_files_with_drifting_headers(spark, scratch):
+    from countylens.plans import cases
+    from countylens.sources.daily_files import scan_daily_reports
+    # Made-up case files for the test: the second reorders and drops columns.
+    with open(f"{scratch}/03-22-2020.csv", "w") as fh:
+        fh.write("FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,"
+                 "Deaths,Recovered,Active,Combined_Key\n"
+                 '01001,Autauga,Alabama,US,2020-03-22 23:45:00,32.5,-86.6,5,1,0,4,'
+                 '"Autauga, Alabama, US"\n')
+    with open(f"{scratch}/03-24-2020.csv", "w") as fh:
+        fh.write("Deaths,Confirmed,FIPS,Combined_Key\n"
+                 '2,9,01001,"Autauga, Alabama, US"\n3,,6001,"Alameda, California, US"\n')
+    df = scan_daily_reports(spark, scratch)
+    rows = sorted(df.collect(), key=lambda r: (r.source_file, r.FIPS))
+    assert [(r.source_file, r.FIPS, r.Confirmed, r.Deaths, r.Recovered) for r in rows] == [
+        ("03-22-2020.csv", "01001", 5, 1, 0), ("03-24-2020.csv", "01001", 9, 2, None),
+        ("03-24-2020.csv", "6001", None, 3, None)]
+    assert rows[0].Combined_Key == "Autauga, Alabama, US"
+    assert [r.report_date for r in cases.skipped_days(df).collect()] == [dt.date(2020, 3, 23)]
