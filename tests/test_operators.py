@@ -346,3 +346,18 @@ def test_daily_files_with_drifting_headers(spark, scratch):
         ("03-24-2020.csv", "6001", None, 3, None)]
     assert rows[0].Combined_Key == "Autauga, Alabama, US"
     assert [r.report_date for r in cases.skipped_days(df).collect()] == [dt.date(2020, 3, 23)]
+
+
+def test_drivetime_refresh_resumes(spark, small_root, scratch):
+    from countylens.plans import drivetime as D
+    nodes, edges = D._network(spark, small_root)
+    origins = D._origins(spark, small_root)
+    full = scratch + "/full"
+    D.refresh_drive_times(origins, nodes, edges, full)
+    expected = sorted(tuple(r) for r in spark.read.parquet(full).collect())
+    resumed = scratch + "/resumed"
+    first = origins.orderBy("objectid").limit(5)
+    D.refresh_drive_times(first, nodes, edges, resumed)
+    D.refresh_drive_times(origins, nodes, edges, resumed, batches=3)
+    got = sorted(tuple(r) for r in spark.read.parquet(resumed).collect())
+    assert got == expected and len(expected) > 0
