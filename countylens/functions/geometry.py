@@ -123,6 +123,17 @@ def polygons_meet_sql(a: str, b: str) -> str:
     return f"({edges_meet} OR {a_in_b} OR {b_in_a})"
 
 
+def polygons_nest_sql(a: str, b: str) -> str:
+    """The first shell vertex of either polygon lies in the other (boundary included).
+
+    For two polygons whose edges do not meet, this decides whether one lies
+    inside the other.
+    """
+    a_in_b = polygon_contains_sql(b, f"{a}[0][0].x", f"{a}[0][0].y")
+    b_in_a = polygon_contains_sql(a, f"{b}[0][0].x", f"{b}[0][0].y")
+    return f"({a_in_b} OR {b_in_a})"
+
+
 def polygons_meet(a: str, b: str) -> Column:
     return F.expr(polygons_meet_sql(a, b))
 

@@ -15,12 +15,11 @@ holding the lower-left corner of the overlap of their boxes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countylens.functions.geometry import area_contains_sql, bbox_columns, polygons_meet_sql
+from countylens.functions.geometry import (area_contains_sql, bbox_columns, polygon_edges_sql,
+                                          polygons_nest_sql, segments_meet_sql)
 
 # Default grid cell side in degrees: about the size of a county or a 40
 # minute drive area, so most polygons cover a handful of cells.
@@ -80,31 +79,77 @@ def assign_points(points: DataFrame, point_key: str, x: str, y: str, areas: Data
     return points.select(point_key).join(pairs, point_key, "left")
 
 
+def explode_edges(polys: DataFrame, key: str, size: float) -> DataFrame:
+    """Every ring edge of every polygon, listed under each grid cell its box covers."""
+    edges = (polys.select(key, "part", F.explode(F.expr(polygon_edges_sql("poly"))).alias("e"))
+             .select(key, "part", "e.ax", "e.ay", "e.bx", "e.by")
+             .withColumns({"eminx": F.least("ax", "bx"), "emaxx": F.greatest("ax", "bx"),
+                           "eminy": F.least("ay", "by"), "emaxy": F.greatest("ay", "by")}))
+    return (edges
+            .withColumn("cx", F.explode(F.sequence(_cell(F.col("eminx"), size),
+                                                   _cell(F.col("emaxx"), size))))
+            .withColumn("cy", F.explode(F.sequence(_cell(F.col("eminy"), size),
+                                                   _cell(F.col("emaxy"), size)))))
+
+
+def _side(df: DataFrame, key: str, tag: str) -> DataFrame:
+    cols = ["part", "ax", "ay", "bx", "by", "eminx", "emaxx", "eminy", "emaxy"]
+    return df.select(key, "cx", "cy", *[F.col(c).alias(tag + c) for c in cols])
+
+
 def join_meeting_areas(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
                        geom: str = "geom", cell: float = DEFAULT_CELL,
-                       right_geom: str | None = None) -> DataFrame:
+                       right_geom: str | None = None, edge_cell: float | None = None) -> DataFrame:
     """Distinct ``(left_key, right_key)`` pairs of areas sharing at least one point.
 
     Crossing edges, touching corners and containment all count; the strict
-    inside of a hole is not part of its area. Boxes that overlap while the
-    shapes do not are rejected by the exact test.
+    inside of a hole is not part of its area. Two steps, both equi-joins on
+    grid cells:
+
+    * edges: every edge is listed under the cells of side ``edge_cell`` its
+      box covers; edges of the two sides sharing a cell are tested exactly
+      (each edge pair once, in the cell holding the corner of their box
+      overlap). Polygon pairs with a meeting edge pair meet.
+    * nesting: the remaining polygon pairs whose boxes overlap (found on the
+      coarser ``cell`` grid) meet only if one lies inside the other, which
+      one vertex of each decides.
+
+    So the work grows with the edges near each other, not with the product
+    of the vertex counts of every pair.
     """
     right_geom = right_geom or geom
+    edge_cell = edge_cell or cell / 4
     lp = explode_polygons(left, left_key, geom)
     rp = explode_polygons(right, right_key, right_geom)
+
+    le = _side(explode_edges(lp, left_key, edge_cell), left_key, "l")
+    re_ = _side(explode_edges(rp, right_key, edge_cell), right_key, "r")
+    ox, oy = F.greatest("leminx", "reminx"), F.greatest("leminy", "reminy")
+    seg = segments_meet_sql(("lax", "lay", "lbx", "lby"), ("rax", "ray", "rbx", "rby"))
+    touching = (le.join(re_, ["cx", "cy"], "inner")
+                .where((ox <= F.least("lemaxx", "remaxx")) & (oy <= F.least("lemaxy", "remaxy"))
+                       & (F.col("cx") == _cell(ox, edge_cell))
+                       & (F.col("cy") == _cell(oy, edge_cell)))
+                .where(F.expr(seg))
+                .select(left_key, F.col("lpart").alias("lpart"), right_key,
+                        F.col("rpart").alias("rpart"))
+                .distinct())
+
     lc = polygon_cells(lp, left_key, cell).withColumnsRenamed(
         {"part": "lpart", "minx": "lminx", "miny": "lminy", "maxx": "lmaxx", "maxy": "lmaxy"})
     rc = polygon_cells(rp, right_key, cell).withColumnsRenamed(
         {"part": "rpart", "minx": "rminx", "miny": "rminy", "maxx": "rmaxx", "maxy": "rmaxy"})
-    ox = F.greatest("lminx", "rminx")
-    oy = F.greatest("lminy", "rminy")
+    bx, by = F.greatest("lminx", "rminx"), F.greatest("lminy", "rminy")
     candidates = (lc.join(rc, ["cx", "cy"], "inner")
-                  .where((ox <= F.least("lmaxx", "rmaxx")) & (oy <= F.least("lmaxy", "rmaxy"))
-                         & (F.col("cx") == _cell(ox, cell)) & (F.col("cy") == _cell(oy, cell)))
+                  .where((bx <= F.least("lmaxx", "rmaxx")) & (by <= F.least("lmaxy", "rmaxy"))
+                         & (F.col("cx") == _cell(bx, cell)) & (F.col("cy") == _cell(by, cell)))
                   .select(left_key, "lpart", right_key, "rpart"))
+    keys = [left_key, "lpart", right_key, "rpart"]
     lshape = lp.select(left_key, F.col("part").alias("lpart"), F.col("poly").alias("lpoly"))
     rshape = rp.select(right_key, F.col("part").alias("rpart"), F.col("poly").alias("rpoly"))
-    tested = (candidates.join(lshape, [left_key, "lpart"], "inner")
+    nested = (candidates.join(touching, keys, "left_anti")
+              .join(lshape, [left_key, "lpart"], "inner")
               .join(rshape, [right_key, "rpart"], "inner")
-              .where(F.expr(polygons_meet_sql("lpoly", "rpoly"))))
-    return tested.select(left_key, right_key).distinct()
+              .where(F.expr(polygons_nest_sql("lpoly", "rpoly")))
+              .select(*keys))
+    return touching.unionByName(nested).select(left_key, right_key).distinct()
