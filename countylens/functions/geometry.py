@@ -68,6 +68,34 @@ def area_contains_sql(area: str, px: str, py: str) -> str:
     return f"exists({area}, _p -> {polygon_contains_sql('_p', px, py)})"
 
 
+def _on_edge(e: str, px: str, py: str) -> str:
+    return (f"(({e}.bx - {e}.ax) * (({py}) - {e}.ay) - ({e}.by - {e}.ay) * (({px}) - {e}.ax) = 0 "
+            f"AND ({px}) BETWEEN least({e}.ax, {e}.bx) AND greatest({e}.ax, {e}.bx) "
+            f"AND ({py}) BETWEEN least({e}.ay, {e}.by) AND greatest({e}.ay, {e}.by))")
+
+
+def _crosses(e: str, px: str, py: str) -> str:
+    return (f"(({e}.ay > ({py})) <> ({e}.by > ({py})) AND "
+            f"({px}) < ({e}.bx - {e}.ax) * (({py}) - {e}.ay) / ({e}.by - {e}.ay) + {e}.ax)")
+
+
+def edges_contain_sql(edges: str, px: str, py: str) -> str:
+    """Containment decided from the edges (``ring``, ``ax``..``by``) that span the point's y.
+
+    The same rule as :func:`polygon_contains_sql` (ring 0 is the shell, other
+    rings are holes), but it only needs the edges whose y-range holds the
+    point: the ray crossings and any edge through the point are among them.
+    """
+    shell_on = f"exists({edges}, _e -> _e.ring = 0 AND {_on_edge('_e', px, py)})"
+    shell_odd = (f"size(filter({edges}, _e -> _e.ring = 0 AND {_crosses('_e', px, py)})) "
+                 f"% 2 = 1")
+    holes = f"array_distinct(transform(filter({edges}, _e -> _e.ring > 0), _e -> _e.ring))"
+    in_hole = (f"exists({holes}, _h -> "
+               f"size(filter({edges}, _e -> _e.ring = _h AND {_crosses('_e', px, py)})) % 2 = 1 "
+               f"AND NOT exists({edges}, _e -> _e.ring = _h AND {_on_edge('_e', px, py)}))")
+    return f"(({shell_on} OR {shell_odd}) AND NOT {in_hole})"
+
+
 def polygon_contains(poly: str, px: str, py: str) -> Column:
     return F.expr(polygon_contains_sql(poly, px, py))
 

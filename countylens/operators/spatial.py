@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countylens.functions.geometry import (area_contains_sql, bbox_columns, polygon_edges_sql,
+from countylens.functions.geometry import (bbox_columns, edges_contain_sql, polygon_edges_sql,
                                           polygons_nest_sql, segments_meet_sql)
 
 # Default grid cell side in degrees: about the size of a county or a 40
@@ -46,15 +46,35 @@ def polygon_cells(polys: DataFrame, key: str, size: float) -> DataFrame:
             .select(key, "part", "cx", "cy", "minx", "miny", "maxx", "maxy"))
 
 
+def band_edges(polys: DataFrame, key: str, band: float) -> DataFrame:
+    """Each polygon's ring edges grouped by horizontal band of height ``band``.
+
+    One row per (key, part, band) with the edges whose y-range meets the
+    band. The lists are bounded by one polygon's edges in one band.
+    """
+    rings = polys.select(key, "part", F.posexplode("poly").alias("ring", "r"))
+    edges = (rings.select(key, "part", "ring",
+                          F.explode(F.expr(polygon_edges_sql("array(r)"))).alias("e"))
+             .select(key, "part", F.struct(F.col("ring"), "e.ax", "e.ay", "e.bx", "e.by")
+                     .alias("edge")))
+    lo = _cell(F.least("edge.ay", "edge.by"), band)
+    hi = _cell(F.greatest("edge.ay", "edge.by"), band)
+    return (edges.withColumn("band", F.explode(F.sequence(lo, hi)))
+            .groupBy(key, "part", "band").agg(F.collect_list("edge").alias("edges")))
+
+
 def join_points_in_areas(points: DataFrame, point_key: str, x: str, y: str,
                          areas: DataFrame, area_key: str, geom: str = "geom",
-                         cell: float = DEFAULT_CELL) -> DataFrame:
+                         cell: float = DEFAULT_CELL, band: float | None = None) -> DataFrame:
     """Distinct ``(point_key, area_key)`` pairs where the area contains the point.
 
     Containment includes the boundary and excludes the strict inside of holes,
     so a point on a shared border pairs with each bordering area. Points with
-    a null coordinate pair with nothing.
+    a null coordinate pair with nothing. Candidates come from the cell join;
+    each is then tested against only the polygon's edges in the point's
+    horizontal band (height ``band``), not the whole outline.
     """
+    band = band or cell / 8
     pts = (points.select(point_key, F.col(x).cast("double").alias("px"),
                          F.col(y).cast("double").alias("py"))
            .where(F.col("px").isNotNull() & F.col("py").isNotNull())
@@ -65,10 +85,11 @@ def join_points_in_areas(points: DataFrame, point_key: str, x: str, y: str,
     candidates = (pts.join(cells, ["cx", "cy"], "inner")
                   .where((F.col("px") >= F.col("minx")) & (F.col("px") <= F.col("maxx"))
                          & (F.col("py") >= F.col("miny")) & (F.col("py") <= F.col("maxy")))
-                  .select(point_key, "px", "py", area_key, "part"))
-    shapes = polys.select(area_key, "part", "poly")
-    tested = (candidates.join(shapes, [area_key, "part"], "inner")
-              .where(F.expr(area_contains_sql("array(poly)", "px", "py"))))
+                  .select(point_key, "px", "py", area_key, "part",
+                          _cell(F.col("py"), band).alias("band")))
+    tested = (candidates.join(band_edges(polys, area_key, band), [area_key, "part", "band"],
+                              "inner")
+              .where(F.expr(edges_contain_sql("edges", "px", "py"))))
     return tested.select(point_key, area_key).distinct()
 
 
