@@ -176,7 +176,8 @@ class ScoreRun:
     @property
     def health_table(self) -> DataFrame:
         if self._health is None:
-            self._health = materialize(health.build_health_table(self.spark, self.root))
+            self._health = materialize(health.build_health_table(self.spark, self.root),
+                                       "county-health")
         return self._health
 
     @property
@@ -186,14 +187,15 @@ class ScoreRun:
             inputs = pillar_inputs(self.health_table, states)
             scored = pillar_scores_of(inputs, self.method)
             self._pillars = materialize(scored.select(*PILLAR_COLUMNS, "lat", "lon",
-                                                      "icuover_max_date", "icu_bed_max_date"))
+                                                      "icuover_max_date", "icu_bed_max_date"),
+                                        "pillar-scores")
         return self._pillars
 
     @property
     def index(self) -> DataFrame:
         if self._index is None:
             self._index = materialize(index_of(self.pillars, self.release, self.method)
-                                      .select(*INDEX_COLUMNS))
+                                      .select(*INDEX_COLUMNS), "preparedness-index")
         return self._index
 
     def published(self) -> DataFrame:
@@ -240,7 +242,8 @@ def pillar_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def density_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked into 100 buckets by population density, and density rescaled."""
-    table = materialize(health.build_health_table(spark, root).select("geoid", "pop_density"))
+    table = materialize(health.build_health_table(spark, root).select("geoid", "pop_density"),
+                        "density")
     ranked = percentile_scores(table, "geoid", {"density_pct": Rank("pop_density")})
     return rescale_scores(ranked, {"density_rescaled": Rank("pop_density")})
 

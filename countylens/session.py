@@ -77,13 +77,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def materialize(df):
-    """Cut the lineage of ``df`` by writing it to the checkpoint folder.
+def store(df, path: str):
+    """Write ``df`` as Parquet at ``path`` and read it back.
+
+    This cuts the lineage like a checkpoint, but ``df`` is computed once
+    (an eager checkpoint of an unpersisted frame computes it twice: once to
+    count, once to write), and the columnar files are cheaper to write and
+    to scan, with column pruning and filter pushdown on the read.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize(df, label: str = "table"):
+    """Cut the lineage of ``df`` by writing it to a fresh folder under the checkpoint root.
 
     Used where a costly intermediate is read by several later jobs (for
     example the county health table, which every score reads). The files
     live in the shared checkpoint folder, so losing an executor does not
     force the spatial joins and lookups to run again.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return store(df, work_path(df.sparkSession, label))

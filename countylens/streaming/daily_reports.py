@@ -41,9 +41,11 @@ def merge_into_history(batch: DataFrame, counties: DataFrame, target: str) -> No
         combined = fresh  # nothing stored yet
     merged = (combined.groupBy("geoid", "report_date")
               .agg(*[F.max(m).alias(m) for m in MEASURES.values()]))
-    # The stored days are read and rewritten in one run: cut the lineage first.
-    merged = merged.repartition("report_date").checkpoint(eager=True)
-    write_day_partitions(merged, target, "report_date")
+    # The stored days are read and rewritten by one job. That is safe because
+    # the writer replaces partitions dynamically: new files go to a staging
+    # folder and each day's folder is swapped in only when the job commits,
+    # after every read has finished. One task writes each day.
+    write_day_partitions(merged.repartition("report_date"), target, "report_date")
 
 
 def start_daily_reports_stream(spark: SparkSession, landing: str, schema: StructType,
