@@ -208,6 +208,45 @@ def test_shortest_times(spark):
     assert got == {1: 0.0, 2: 30.0, 3: 40.0, 4: 75.0}
 
 
+def _dijkstra(edges, start, limit):
+    """Plain shortest times from ``start`` over usable edges (time above 0), within ``limit``."""
+    import heapq
+    best_edge = {}
+    for a, b, m in edges:
+        if m is not None and m > 0:
+            best_edge[(a, b)] = min(m, best_edge.get((a, b), m))
+    out = {a: [] for a, _ in best_edge}
+    for (a, b), m in best_edge.items():
+        out[a].append((b, m))
+    dist, heap = {start: 0.0}, [(0.0, start)]
+    while heap:
+        d, u = heapq.heappop(heap)
+        if d > dist[u]:
+            continue
+        for v, m in out.get(u, []):
+            nd = d + m
+            if nd <= limit and nd < dist.get(v, float("inf")):
+                dist[v] = nd
+                heapq.heappush(heap, (nd, v))
+    return dist
+
+
+@pytest.mark.parametrize("hops", [1, 3])
+def test_shortest_times_match_brute_force(spark, hops):
+    import random
+    rng = random.Random(7)
+    # A random directed network with repeated node pairs, zero and missing times.
+    edges = [(rng.randrange(60), rng.randrange(60), rng.choice([None, 0.0, 0.1, 0.7, 1.3, 2.9,
+                                                                4.4, 7.0])) for _ in range(260)]
+    frame = spark.createDataFrame(edges, "src long, dst long, minutes double")
+    starts = [0, 5, 5, 17, 59]
+    got = {(r.start, r.node_id): r.minutes for r in shortest_times(
+        spark.createDataFrame([(s,) for s in starts], "start long"), frame, 9.5,
+        hops_per_round=hops).collect()}
+    want = {(s, n): d for s in set(starts) for n, d in _dijkstra(edges, s, 9.5).items()}
+    assert got == want
+
+
 def test_snap_to_nearest_node(spark):
     nodes = spark.createDataFrame([(1, 10.0, 10.0), (2, 10.02, 10.0), (3, 9.98, 10.0)],
                                   "node_id long, lon double, lat double")
