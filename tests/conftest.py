@@ -19,8 +19,10 @@ from countylens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "countylens-tests", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countylens-test-ckpt-"))
+    scratch = tempfile.mkdtemp(prefix="countylens-test-")
+    session = build_session("local[4]", "countylens-tests", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
