@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from countylens.plans.cases import MEASURES, county_day_history
 from countylens.sources.sinks import write_day_partitions
@@ -28,24 +29,28 @@ from countylens.sources.sinks import write_day_partitions
 def merge_into_history(batch: DataFrame, counties: DataFrame, target: str) -> None:
     """Merge one batch of report rows into the day-partitioned history at ``target``."""
     spark = batch.sparkSession
-    fresh = county_day_history(batch, counties)
-    days = [r[0] for r in fresh.select("report_date").distinct().collect()]
-    if not days:
-        return
+    # Read twice (for the days it touches and for the merge): kept for the batch.
+    fresh = county_day_history(batch, counties).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = (spark.read.parquet(target)
-                  .where(F.col("report_date").isin(days))
-                  .select("geoid", "report_date", *MEASURES.values()))
-        combined = stored.unionByName(fresh)
-    except AnalysisException:
-        combined = fresh  # nothing stored yet
-    merged = (combined.groupBy("geoid", "report_date")
-              .agg(*[F.max(m).alias(m) for m in MEASURES.values()]))
-    # The stored days are read and rewritten by one job. That is safe because
-    # the writer replaces partitions dynamically: new files go to a staging
-    # folder and each day's folder is swapped in only when the job commits,
-    # after every read has finished. One task writes each day.
-    write_day_partitions(merged.repartition("report_date"), target, "report_date")
+        days = [r[0] for r in fresh.select("report_date").distinct().collect()]
+        if not days:
+            return
+        try:
+            stored = (spark.read.parquet(target)
+                      .where(F.col("report_date").isin(days))
+                      .select("geoid", "report_date", *MEASURES.values()))
+            combined = stored.unionByName(fresh)
+        except AnalysisException:
+            combined = fresh  # nothing stored yet
+        merged = (combined.groupBy("geoid", "report_date")
+                  .agg(*[F.max(m).alias(m) for m in MEASURES.values()]))
+        # The stored days are read and rewritten by one job. That is safe because
+        # the writer replaces partitions dynamically: new files go to a staging
+        # folder and each day's folder is swapped in only when the job commits,
+        # after every read has finished. One task writes each day.
+        write_day_partitions(merged.repartition("report_date"), target, "report_date")
+    finally:
+        fresh.unpersist()
 
 
 def start_daily_reports_stream(spark: SparkSession, landing: str, schema: StructType,
