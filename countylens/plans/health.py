@@ -84,8 +84,12 @@ def assemble_health(counties: DataFrame, profiles: DataFrame, svi: DataFrame,
     return health_ratios(joined).select(*HEALTH_COLUMNS)
 
 
-def build_health_table(spark: SparkSession, root: str) -> DataFrame:
-    """The county health table from the raw tables under ``root``."""
+def build_health_table(spark: SparkSession, root: str, release=None) -> DataFrame:
+    """The county health table from the raw tables under ``root``.
+
+    ``release`` is the newest forecast release date when the caller already
+    knows it; otherwise it is read from the forecast table.
+    """
     counties = scan_table(spark, root, "county_areas", COUNTY_COLUMNS)
     hospitals = scan_table(spark, root, "hospital_beds")
     areas = scan_table(spark, root, "drive_areas", ["catchment_id", "name", "type", "status",
@@ -96,7 +100,8 @@ def build_health_table(spark: SparkSession, root: str) -> DataFrame:
     beds = facilities.beds_by_county(areas, shapes, facilities.area_county_pairs(areas, shapes))
     latest = cases.case_latest_snapshot(spark, root)
     fc = scan_table(spark, root, "forecast_runs")
-    release = forecast.newest_release_date(fc)
+    if release is None:
+        release = forecast.newest_release_date(fc)
     peaks = forecast.forecast_state_peaks(fc, scan_table(spark, root, "state_areas"), release)
     return assemble_health(counties, scan_table(spark, root, "county_profiles", PROFILE_COLUMNS),
                            scan_table(spark, root, "svi_scores", SVI_COLUMNS), capacity, beds,

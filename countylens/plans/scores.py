@@ -176,7 +176,8 @@ class ScoreRun:
     @property
     def health_table(self) -> DataFrame:
         if self._health is None:
-            self._health = materialize(health.build_health_table(self.spark, self.root),
+            self._health = materialize(health.build_health_table(self.spark, self.root,
+                                                                 self.release),
                                        "county-health")
         return self._health
 
