@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.llm.text_arrays import groups
 from countylens.session import table_path
 
 # How the rank files' vocabularies split a text into pieces that merge separately.
@@ -28,8 +29,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Texts of characters below this code point are split alike by every Unicode version.
 STABLE_BELOW = "԰"
 
-KEPT_PIECES = 1_000_000
-PIECES_PER_QUERY = 50_000
+KEPT_WORDS = 1_000_000
+WORDS_PER_QUERY = 50_000
 TOKENS_PER_QUERY = 1_000_000
 LONG_PIECE = 64
 TEXT_BYTES = 1 << 23
@@ -135,21 +136,20 @@ def _usual():
     return regex.compile(SPLIT_PATTERN)
 
 
-def groups(values: list, size: int) -> Iterator[list]:
-    """Cut a list of texts or bytes into runs of about ``size``; a longer value is alone."""
-    part, held = [], 0
-    for value in values:
-        if part and held + len(value or "") > size:
-            yield part
-            part, held = [], 0
-        part.append(value)
-        held += len(value or "")
-    if part:
-        yield part
+def blank_words(text: str) -> list[str]:
+    """A text cut before each blank. A word stands for itself after a blank, the
+    first one, which has none before it, is marked by a blank at its end."""
+    first, *rest = text.split(" ")
+    return [first + " ", *rest]
 
 
-class PieceEncoder:
-    """Token ids of pieces, kept from one batch of texts to the next in one worker."""
+def _runs(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` that begin at ``firsts``, one after another."""
+    return values[np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+class WordEncoder:
+    """Token ids of words, kept from one batch of texts to the next in one worker."""
 
     def __init__(self, path: str):
         import duckdb
@@ -173,20 +173,32 @@ class PieceEncoder:
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
+        self.odd: set[str] = set()
         self.firsts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode pieces that are not known yet, in queries of bounded size."""
-        pieces = sorted(pieces, key=len)
-        while pieces:
-            held = np.cumsum([4 * len(p) for p in pieces[:PIECES_PER_QUERY]])
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode words that are not known yet, in queries of bounded size."""
+        words = sorted(words, key=len)
+        while words:
+            held = np.cumsum([4 * len(w) + 4 for w in words[:WORDS_PER_QUERY]])
             take = max(1, int(np.searchsorted(held, TOKENS_PER_QUERY, "right")))
-            self._merge([p.encode() for p in pieces[:take]])
-            self.places.update(zip(pieces[:take], range(len(self.places), len(self.places) + take)))
-            del pieces[:take]
-
-    def _merge(self, pieces: list[bytes]) -> None:
+            pieces = [split(w[:-1] if w.endswith(" ") else " " + w) for w in words[:take]]
+            at = {piece: k for k, piece in enumerate(set().union(*pieces))}
+            sizes, ids = self._merge([piece.encode() for piece in at])
+            order = np.fromiter((at[p] for word in pieces for p in word), np.int64)
+            lengths = np.r_[0, np.cumsum(sizes[order])]
+            self.ids = np.append(self.ids, _runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]))
+            ends = np.cumsum([len(word) for word in pieces])
+            self.firsts = np.append(self.firsts, self.firsts[-1] + lengths[ends])
+            self.places.update(zip(words[:take], range(len(self.places), len(self.places) + take)))
+            self.odd.update(w for w in words[:take] if w != " " and (w.strip() != w.removesuffix(" ")))
+            del words[:take]
+
+    def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each piece, and all tokens in order."""
+        if not pieces:
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
         sizes = np.array([len(p) for p in pieces])
         firsts = np.cumsum(sizes) - sizes
         word = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
@@ -195,23 +207,25 @@ class PieceEncoder:
             "token": self.single[np.frombuffer(b"".join(pieces), np.uint8)]}))
         found = self.sql.execute(
             MERGE_SHORT if sizes.max() <= LONG_PIECE else MERGE_LONG).fetchnumpy()
-        lengths = np.bincount(found["word"], minlength=len(pieces))
-        self.firsts = np.append(self.firsts, self.firsts[-1] + np.cumsum(lengths))
-        self.ids = np.append(self.ids, found["token"].astype(np.int32))
+        return np.bincount(found["word"], minlength=len(pieces)), found["token"].astype(np.int32)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         for part in groups(texts, TEXT_BYTES):
-            split_texts = [split(text or "") for text in part]
-            if len(self.places) > KEPT_PIECES:
+            if len(self.places) > KEPT_WORDS:
                 self.forget()
-            self.learn(set().union(*split_texts) - self.places.keys())
-            for pieces in split_texts:
-                places = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+            rows = [blank_words(text or "") for text in part]
+            self.learn(set().union(*rows).difference(self.places))
+            # Next to other white space a blank is part of a longer piece: split those texts exactly.
+            for k, row in enumerate(rows):
+                if not self.odd.isdisjoint(row):
+                    rows[k] = [p[1:] if p[0] == " " and not p.isspace() else p + " "
+                               for p in split(part[k])]
+            self.learn(set().union(*rows).difference(self.places))
+            for row in rows:
+                places = np.fromiter(map(self.places.__getitem__, row), np.int64, len(row))
                 firsts = self.firsts[places]
-                sizes = self.firsts[places + 1] - firsts
-                at = np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                yield self.ids[at].astype("<u4").tobytes()
+                yield _runs(self.ids, firsts, self.firsts[places + 1] - firsts).astype("<u4").tobytes()
 
     def decode(self, rows: list[bytes | None]) -> Iterator[bytes]:
         """The bytes that each row's ids stand for."""
@@ -226,8 +240,8 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def encode(text: Column, path: str) -> Column:

@@ -65,6 +65,19 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
+def groups(values: list, size: int) -> Iterator[list]:
+    """Cut a list of texts or bytes into runs of about ``size``; a longer value is alone."""
+    part, held = [], 0
+    for value in values:
+        if part and held + len(value or "") > size:
+            yield part
+            part, held = [], 0
+        part.append(value)
+        held += len(value or "")
+    if part:
+        yield part
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; distinct values stay distinct."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.llm.text_arrays import groups
 from countylens.session import table_path
 
+TEXT_BYTES = 1 << 22
 BATCH_BYTES = 1 << 18
 KEPT_PIECES = 1_000_000
 
@@ -32,34 +34,19 @@ def _encoder(path: str):
     encoder = Tokenizer.from_file(path)
     encoder.no_truncation()
     encoder.no_padding()
-    return encoder, {"": 0}
-
-
-def _batches(pieces: set[str], size: int) -> Iterator[list[str]]:
-    batch, held = [], 0
-    for piece in pieces:
-        batch.append(piece)
-        held += 4 * len(piece)
-        if held >= size:
-            yield batch
-            batch, held = [], 0
-    if batch:
-        yield batch
+    return encoder, {}
 
 
 def _lengths(texts: list[str | None], path: str) -> Iterator[int]:
     encoder, known = _encoder(path)
-    for text in texts:
-        pieces = (text or "").replace("\n", " ").split(" ")
-        try:
-            yield sum(map(known.__getitem__, pieces))
-        except KeyError:
-            if len(known) > KEPT_PIECES:
-                known.clear()
-            for batch in _batches(set(pieces) - known.keys(), BATCH_BYTES):
-                codes = encoder.encode_batch_fast(batch, add_special_tokens=False)
-                known.update(zip(batch, map(len, codes)))
-            yield sum(map(known.__getitem__, pieces))
+    for part in groups(texts, TEXT_BYTES):
+        pieces = [(text or "").replace("\n", " ").split(" ") for text in part]
+        if len(known) > KEPT_PIECES:
+            known.clear()
+        for batch in groups([*set().union(*pieces).difference(known)], BATCH_BYTES):
+            codes = encoder.encode_batch_fast(batch, add_special_tokens=False)
+            known.update(zip(batch, map(len, codes)))
+        yield from (sum(map(known.__getitem__, text)) for text in pieces)
 
 
 def check_drops_white_space(path: str) -> None:
