@@ -29,30 +29,32 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Texts of characters below this code point are split alike by every Unicode version.
 STABLE_BELOW = "԰"
 
-KEPT_WORDS = 1_000_000
-WORDS_PER_QUERY = 50_000
-TOKENS_PER_QUERY = 1_000_000
+KEPT_WORDS = 400_000
+BYTES_PER_QUERY = 250_000
+TOKENS_PER_QUERY = 500_000
 LONG_PIECE = 64
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 
 # Short pieces: contract the leftmost pair of the least rank of each word, one a step.
+# A token's place is one number: its word, then its first byte; a pair is one number too.
 MERGE_SHORT = """
 with recursive state as (
-  select 0 as step, word, pos as first, pos + 1 as stop, token from pieces
+  select 0 as step, (word::bigint << 16) | pos as first, ((word::bigint << 16) | pos) + 1 as stop, token
+  from pieces
   union all
-  select s.step + 1, s.word, s.first, if(s.first = b.first, b.stop, s.stop),
-         if(s.first = b.first, b.merged, s.token)
+  select s.step + 1, s.first, if(s.first = b.first, b.stop, s.stop), if(s.first = b.first, b.merged, s.token)
   from state s join (
-    select l.word, min(m.merged::bigint << 32 | l.first) as least,
-           least & 4294967295 as first, least >> 32 as merged,
-           arg_min(r.first, m.merged::bigint << 32 | l.first) as gone,
-           arg_min(r.stop, m.merged::bigint << 32 | l.first) as stop
-    from state l join state r on l.word = r.word and l.stop = r.first
-    join merges m on m.l = l.token and m.r = r.token
-    group by l.word) b on s.word = b.word and s.first <> b.gone)
-select word, token from state
-semi join (select word, max(step) as step from state group by word) using (word, step)
-order by word, first
+    select l.first >> 16 as word, min(m.merged | (l.first & 65535)) as least,
+           (word << 16) | (least & 65535) as first, (least >> 32)::int as merged,
+           arg_min(r.first, m.merged | (l.first & 65535)) as gone,
+           arg_min(r.stop, m.merged | (l.first & 65535)) as stop
+    from state l join state r on l.stop = r.first
+    join pairs m on m.pair = ((l.token::bigint << 32) | r.token)
+    group by l.first >> 16) b on s.first >> 16 = b.word and s.first <> b.gone)
+select (s.first >> 16)::int as word, s.token from state s
+join (select first >> 16 as word, max(step) as step from state group by first >> 16) d
+  on d.word = s.first >> 16 and d.step = s.step
+order by s.first
 """
 
 # Long pieces: contract all pairs of the least rank at once, every second one
@@ -162,9 +164,13 @@ class WordEncoder:
         # One thread: the decoded tokens are then aggregated in the order they are sorted in.
         self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         self._table("merges", l=left, r=right, merged=merged)
+        self._table("pairs", pair=left.astype(np.int64) << 32 | right, merged=merged.astype(np.int64) << 32)
         self._table("vocabulary", id=np.array(list(ranks.values()), np.int32),
                     hex=[token.hex() for token in ranks])
-        self.forget()
+        self.places: dict[str, int] = {}
+        self.odd: set[str] = set()
+        self.firsts = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def _table(self, name: str, **columns) -> None:
         self.sql.register("given", pa.table(columns))
@@ -172,28 +178,34 @@ class WordEncoder:
         self.sql.unregister("given")
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.odd: set[str] = set()
-        self.firsts = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        """Let go of the words learned last; the frequent ones are among the first."""
+        while len(self.places) > KEPT_WORDS:
+            self.places.popitem()
+        self.firsts = self.firsts[:KEPT_WORDS + 1]
+        self.ids = self.ids[:self.firsts[-1]]
 
-    def learn(self, words: Iterable[str]) -> None:
+    def learn(self, words: set[str]) -> None:
         """Encode words that are not known yet, in queries of bounded size."""
-        words = sorted(words, key=len)
-        while words:
-            held = np.cumsum([4 * len(w) + 4 for w in words[:WORDS_PER_QUERY]])
-            take = max(1, int(np.searchsorted(held, TOKENS_PER_QUERY, "right")))
-            pieces = [split(w[:-1] if w.endswith(" ") else " " + w) for w in words[:take]]
-            at = {piece: k for k, piece in enumerate(set().union(*pieces))}
-            sizes, ids = self._merge([piece.encode() for piece in at])
-            order = np.fromiter((at[p] for word in pieces for p in word), np.int64)
-            lengths = np.r_[0, np.cumsum(sizes[order])]
-            self.ids = np.append(self.ids, _runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]))
-            ends = np.cumsum([len(word) for word in pieces])
-            self.firsts = np.append(self.firsts, self.firsts[-1] + lengths[ends])
-            self.places.update(zip(words[:take], range(len(self.places), len(self.places) + take)))
-            self.odd.update(w for w in words[:take] if w != " " and (w.strip() != w.removesuffix(" ")))
-            del words[:take]
+        plain = [w for w in words if w and not w[-1].isspace() and not w[0].isspace()]
+        others = words.difference(plain)
+        self.odd.update(w for w in others if w != " " and w.strip() != w.removesuffix(" "))
+        for part in groups(sorted(plain, key=len), BYTES_PER_QUERY):
+            # With a blank before each, these words are split alike alone and in a row.
+            joined = " " + " ".join(part)
+            self._learn(part, np.cumsum([len(w) + 1 for w in part]), split(joined))
+        for part in groups(sorted(others, key=len), BYTES_PER_QUERY):
+            pieces = [split(w[:-1] if w.endswith(" ") else " " + w) for w in part]
+            self._learn(part, np.cumsum([sum(map(len, p)) for p in pieces]), [x for p in pieces for x in p])
+
+    def _learn(self, words: list[str], ends: np.ndarray, pieces: list[str]) -> None:
+        """Keep the tokens of words whose pieces follow each other; ``ends`` are in characters."""
+        at = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
+        sizes, ids = self._merge([piece.encode() for piece in at])
+        order = np.fromiter(map(at.__getitem__, pieces), np.int64, len(pieces))
+        upto = np.searchsorted(np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces))), ends, "right")
+        self.ids = np.append(self.ids, _runs(ids, (np.cumsum(sizes) - sizes)[order], sizes[order]))
+        self.firsts = np.append(self.firsts, self.firsts[-1] + np.r_[0, np.cumsum(sizes[order])][upto])
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
 
     def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The number of tokens of each piece, and all tokens in order."""
@@ -212,16 +224,14 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         for part in groups(texts, TEXT_BYTES):
-            if len(self.places) > KEPT_WORDS:
-                self.forget()
+            self.forget()
             rows = [blank_words(text or "") for text in part]
             self.learn(set().union(*rows).difference(self.places))
             # Next to other white space a blank is part of a longer piece: split those texts exactly.
-            for k, row in enumerate(rows):
-                if not self.odd.isdisjoint(row):
-                    rows[k] = [p[1:] if p[0] == " " and not p.isspace() else p + " "
-                               for p in split(part[k])]
-            self.learn(set().union(*rows).difference(self.places))
+            again = [k for k, row in enumerate(rows) if not self.odd.isdisjoint(row)]
+            for k in again:
+                rows[k] = [p[1:] if p[0] == " " and not p.isspace() else p + " " for p in split(part[k])]
+            self.learn(set().union(*(rows[k] for k in again)).difference(self.places))
             for row in rows:
                 places = np.fromiter(map(self.places.__getitem__, row), np.int64, len(row))
                 firsts = self.firsts[places]
@@ -270,13 +280,29 @@ def decode(ids: Column, path: str) -> Column:
     return run(ids)
 
 
+def encode_and_decode(text: Column, path: str) -> Column:
+    """Struct of ``token_ids`` as :func:`encode` gives them and ``decoded``, the bytes they stand for.
+
+    One Python worker does both, so only one vocabulary is held for each task.
+    """
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            ids = list(_encoder(path).encode(column.to_pylist()))
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(_encoder(path).decode(ids), pa.binary())],
+                ["token_ids", "decoded"])
+
+    return run(text)
+
+
 def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the bytes decoded from them."""
-    coded = docs.select("doc_id", encode(F.col("text"), ranks_file).alias("token_ids"))
+    coded = docs.select("doc_id", encode_and_decode(F.col("text"), ranks_file).alias("coded"))
     return coded.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), ranks_file), 256).alias("decoded_sha256"))
+        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

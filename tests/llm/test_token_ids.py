@@ -30,12 +30,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, texts):
     library = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={},
                                 mergeable_ranks=byte_pairs.read_ranks(RANKS))
     coded = documents(spark, texts).withColumn("ids", byte_pairs.encode(F.col("text"), RANKS))
+    coded = coded.withColumn("both", byte_pairs.encode_and_decode(F.col("text"), RANKS))
     rows = coded.withColumn("back", byte_pairs.decode(F.col("ids"), RANKS)).collect()
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row.back) == text.encode()
+        assert row.both == (row.ids, row.back)
 
 
 def test_decoding_null_and_any_order_of_ids(spark):
