@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countylens.session import materialize
 
 
+def finish_step(df: DataFrame, label: str) -> DataFrame:
+    """Write a step's result to the shared work folder and let go of what it shuffled.
+
+    Spark deletes the shuffle files of a finished step only when the driver
+    collects its garbage. Steps that shuffle much more than they keep ask for it.
+    """
+    kept = materialize(df, label)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return kept
+
+
 def _star(edges: DataFrame, only_smaller: bool) -> DataFrame:
     """Link each node's neighbours (all larger, or it and all smaller) to its smallest one.
 
@@ -34,11 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     # Of a pair with a null, greatest and least are equal, so it falls out with the loops.
-    edges = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    edges = finish_step(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
                         .where("a > b").distinct(), "links")
     state = None
     while True:
-        edges = materialize(_star(_star(edges, False), True), "links")
+        edges = finish_step(_star(_star(edges, False), True), "links")
         new = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -31,7 +31,7 @@ PAIR_FEATURES = 4096
 STEPS = 4
 RATE = 0.7
 SMOOTHING = 0.1
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 # The end of a text is a token with an ending of its own.
 END = np.uint64(1)
 ENDING_OF_END = 1 << 16

@@ -21,16 +21,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countylens.llm.components import connected_components
+from countylens.llm.components import connected_components, finish_step
 from countylens.llm.text_arrays import NOT_SPACE, mix, shingles, slices, words
-from countylens.session import materialize, table_path
+from countylens.session import table_path
 
 BAND = 1.5
 SKETCH = [f"sketch{k}" for k in range(8)]
 MEMBERS_PER_TASK = 1000
+# The pairs of each node are confirmed in this order, the closest first and in the end all.
+RANKS = ((1, 1), (2, 6), (7, (1 << 31) - 1))
 
 
 class Likeness(NamedTuple):
@@ -176,11 +178,15 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
             .mapInArrow(run, "signature long, node long"))
 
 
+def sketch_distance(other: str) -> Column:
+    """Number of bits in which two sketches differ: at most the number of differing elements."""
+    return sum((F.bit_count(F.col(s).bitwiseXOR(F.col(other + s))) for s in SKETCH), F.lit(0))
+
+
 def sketch_allows(like: Likeness, other: str) -> Column:
     """Whether two described sets can be linked, by their sizes and sketches; never false for links."""
-    differing = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(other + s))) for s in SKETCH), F.lit(0))
     total = F.col("n_shingles") + F.col(f"{other}n_shingles")
-    return differing * (like.of + like.least) <= total * (like.of - like.least)
+    return sketch_distance(other) * (like.of + like.least) <= total * (like.of - like.least)
 
 
 def texts_linked(one: Column, other: Column, like: Likeness) -> Column:
@@ -204,7 +210,7 @@ def _confirmed(pairs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (node, other) whose texts are linked."""
     others = known.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
     texts = pairs.join(known.select("node", "text"), "node").join(others, "other")
-    return materialize(texts.where(texts_linked(F.col("text"), F.col("other_text"), like))
+    return finish_step(texts.where(texts_linked(F.col("text"), F.col("other_text"), like))
                        .select("node", "other"), "confirmed")
 
 
@@ -223,31 +229,41 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     doc_id is linked with others only if a row that has one has the same shingles.
     """
     docs = docs.select("doc_id", "text")
-    sets = materialize(docs.select("doc_id", describe_sets(F.col("text"), like).alias("set"))
+    sets = finish_step(docs.select("doc_id", describe_sets(F.col("text"), like).alias("set"))
                        .select("doc_id", "set.*"), "shingle-sets")
-    members = materialize(shared_signatures(signature_rows(docs, like)), "signatures")
+    members = finish_step(shared_signatures(signature_rows(docs, like)), "signatures")
     degrees = members.groupBy("node").agg(F.count("*").alias("degree"))
 
     # One text for each node that shares a signature; the other documents are not needed again.
     facts = ["node", "n_shingles", *SKETCH]
     first = sets.groupBy(*facts).agg(F.min("doc_id").alias("doc_id")).join(degrees, "node")
     known = docs.join(first, "doc_id").where(describe_sets(F.col("text"), like)["node"] == F.col("node"))
-    known = materialize(known, "candidates")
-
-    def near(pairs: DataFrame) -> DataFrame:
-        described = pairs.join(known.select(*facts), "node").join(_prefixed(known, facts).withColumnRenamed(
-            "other_node", "other"), "other")
-        return described.where(sketch_allows(like, "other_")).select("node", "other")
+    known = finish_step(known, "candidates")
 
     # The node that shares most signatures is the likeliest to be linked with the others.
     central = (members.join(degrees, "node").groupBy("signature")
                .agg(F.max(F.struct("degree", "node")).alias("best")).select("signature", F.col("best.node").alias("other")))
     stars = members.join(central, "signature").where("node <> other").select("node", "other").distinct()
-    links = _confirmed(near(stars), known, like)
+    # Of several central nodes only the one with the closest sketch is worth reading texts for now.
+    described = (stars.join(known.select(*facts), "node")
+                 .join(_prefixed(known, facts).withColumnRenamed("other_node", "other"), "other")
+                 .where(sketch_allows(like, "other_")))
+    closest = described.groupBy("node").agg(
+        F.min_by("other", F.struct(sketch_distance("other_"), "other")).alias("other"))
+    links = _confirmed(closest, known, like)
     roots = connected_components(links)
 
-    links = links.union(_confirmed(_unconnected(members, roots, known.select(*facts), like), known, like))
-    roots = connected_components(links)
+    # Pairs with close sketches connect most of what is left, and then need no more tests.
+    nearest = Window.partitionBy("node").orderBy("differing", "other")
+    pairs = finish_step(_unconnected(members, roots, known.select(*facts), like)
+                        .withColumn("rank", F.row_number().over(nearest)), "pairs")
+    for first, last in RANKS:
+        some = pairs.where(F.col("rank").between(first, last))
+        apart = (some.join(roots, "node", "left").withColumnRenamed("root", "own")
+                 .join(roots.select(F.col("node").alias("other"), F.col("root").alias("theirs")), "other", "left")
+                 .where(F.coalesce("own", "node") != F.coalesce("theirs", "other")))
+        links = links.union(_confirmed(apart.select("node", "other"), known, like))
+        roots = connected_components(links)
     placed = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -272,7 +288,8 @@ def _unconnected(members: DataFrame, roots: DataFrame, facts: DataFrame, like: L
                         *[F.col(c).alias(f"other_{c}") for c in columns])
     apart = (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
     return (left.join(right, ["signature", "share"]).where(apart & sketch_allows(like, "other_"))
-            .select("node", F.col("other_node").alias("other")).distinct())
+            .select("node", F.col("other_node").alias("other"), sketch_distance("other_").alias("differing"))
+            .distinct())
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
