@@ -11,12 +11,13 @@ cost one partial aggregate, and the join sees at most one row per county-day.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.expressions import ratio, report_date_from_file
-from countylens.session import work_path
+from countylens.session import output_path
 from countylens.sources.sinks import write_day_partitions, write_layer, write_snapshot
 from countylens.sources.tables import REPORT_COLUMNS, scan_table
 
@@ -61,7 +62,7 @@ def skipped_days(reports: DataFrame, start: str = SPAN_START) -> DataFrame:
     """Days from ``start`` to the last loaded day with no file."""
     days = loaded_days(reports)
     span = (days.agg(F.max("report_date").alias("last"))
-            .where(F.col("last").isNotNull())
+            .where(F.col("last") >= F.lit(start).cast("date"))
             .select(F.explode(F.sequence(F.lit(start).cast("date"), F.col("last")))
                     .alias("report_date")))
     return span.join(days, "report_date", "left_anti")
@@ -154,7 +155,7 @@ def _counties(spark, root):
 
 def daily_case_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the daily files into the long history (written by day) and return it."""
-    target = target or work_path(spark, "daily-case-history")
+    target = target or output_path(spark, root, "daily_case_history")
     return load_daily_cases(_reports(spark, root), _counties(spark, root), target)
 
 
@@ -180,15 +181,44 @@ def case_history_wide(spark: SparkSession, root: str) -> DataFrame:
     return wide_history(county_day_history(reports, counties), counties, days, days[-1])
 
 
-def publish_daily_update(spark: SparkSession, root: str, out: str, run_date) -> DataFrame:
-    """The daily update: write the dated wide history and replace the latest table."""
-    wide = case_history_wide(spark, root)
-    write_snapshot(wide, f"{out}/covid_19_county", run_date)
-    latest = case_latest_snapshot(spark, root)
-    write_layer(latest, f"{out}/covid_19_county_latest", keys=["geoid"])
+def publish_daily_update(spark: SparkSession, root: str, out: str | None = None,
+                         run_date: date | None = None) -> DataFrame:
+    """The daily update: write the dated wide history and replace the latest table.
+
+    The history is kept under the run date, today unless given. Returns the
+    latest table as stored.
+    """
+    out = out or output_path(spark, root, "daily_cases")
+    write_snapshot(case_history_wide(spark, root), f"{out}/covid_19_county", run_date or date.today())
+    write_layer(case_latest_snapshot(spark, root), f"{out}/covid_19_county_latest", keys=["geoid"])
     return spark.read.parquet(f"{out}/covid_19_county_latest")
 
 
+def county_case_trend(spark: SparkSession, root: str) -> DataFrame:
+    """New cases per county and calendar day, with a seven-day average per 100,000 people.
+
+    A county's calendar runs without a gap from its first report to the last
+    report of any county. Days without a report repeat the count before them.
+    """
+    history = (county_day_history(_reports(spark, root), _counties(spark, root))
+               .select("geoid", "report_date", "confirmed", F.lit(True).alias("reported")))
+    last = history.agg(F.max("report_date")).first()[0]
+    calendar = history.groupBy("geoid").agg(F.explode(
+        F.sequence(F.min("report_date"), F.lit(last).cast("date"))).alias("report_date"))
+    in_order = Window.partitionBy("geoid").orderBy("report_date")
+    confirmed = F.last("confirmed", ignorenulls=True).over(in_order)
+    days = (calendar.join(history, ["geoid", "report_date"], "left")
+            .select("geoid", "report_date", F.coalesce("reported", F.lit(False)).alias("reported"),
+                    confirmed.alias("confirmed")))
+    count = F.col("confirmed")
+    trend = days.withColumns({"new_confirmed": count - F.lag(count, 1).over(in_order),
+                              "avg_new_7d": (count - F.lag(count, 7).over(in_order)) / 7})
+    people = scan_table(spark, root, "county_profiles", ["geoid", "total_population_2018"])
+    return (trend.join(people, "geoid", "left")
+            .withColumn("avg_new_7d_per_100k", ratio("avg_new_7d", "total_population_2018", 100_000))
+            .drop("total_population_2018"))
+
+
 def skipped_report_days(spark: SparkSession, root: str) -> DataFrame:
     return skipped_days(scan_table(spark, root, "daily_reports", ["source_file"]))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions.expressions import parse_date, release_date_from_path
 from countylens.operators.aggregates import mark_group_peaks, peak_by_group
-from countylens.session import work_path
+from countylens.session import output_path
 from countylens.sources.sinks import read_snapshot, write_snapshot
 from countylens.sources.tables import FORECAST_COLUMNS, scan_table
 
@@ -107,7 +107,7 @@ def forecast_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_forecast_peaks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the peaks as a snapshot dated by the release and read that snapshot back."""
-    target = target or work_path(spark, "forecast-peaks")
+    target = target or output_path(spark, root, "forecast_peaks")
     forecast = _forecast(spark, root)
     release = newest_release_date(forecast)
     write_snapshot(forecast_state_peaks(forecast, _states(spark, root), release), target,

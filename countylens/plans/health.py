@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from countylens.functions.expressions import ratio, round_half_even, scaled_ratio
 from countylens.plans import cases, facilities, forecast
-from countylens.session import work_path
+from countylens.session import output_path
 from countylens.sources.sinks import write_layer
 from countylens.sources.tables import COUNTY_COLUMNS, PROFILE_COLUMNS, SVI_COLUMNS, scan_table
 
@@ -150,7 +150,7 @@ def county_health_table(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_health_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the county health table, replacing the previous one, and read it back."""
-    target = target or work_path(spark, "county-health")
+    target = target or output_path(spark, root, "county_health")
     write_layer(build_health_table(spark, root), target, keys=["geoid"])
     return spark.read.parquet(target)
 

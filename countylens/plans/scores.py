@@ -20,7 +20,7 @@ from countylens.functions.expressions import (allocate_by_share, composite_mean,
                                               round_half_even, scaled_ratio, try_double)
 from countylens.operators.ranking import Rank, percentile_scores, rescale_scores
 from countylens.plans import forecast, health
-from countylens.session import materialize, work_path
+from countylens.session import materialize, output_path
 from countylens.sources.sinks import write_csv, write_layer, write_snapshot
 from countylens.sources.tables import scan_table
 
@@ -76,6 +76,8 @@ RESCALED_PILLARS = {
     "dem_score_2": Rank("pct_65_over_2018", descending=True),
     "proj_score_2": Rank("icuover_max_needed_100k", descending=True),
 }
+# Catalog name of the public score table.
+PUBLIC_TABLE = "county_preparedness"
 # Display rounding applied last: column -> decimals.
 DISPLAY_DIGITS = {
     "svi_socioeconomic": 2,
@@ -143,14 +145,16 @@ def publish_of(index: DataFrame, counties: DataFrame) -> DataFrame:
     return public.join(counties.select("geoid", "geom"), "geoid", "left").select(*PUBLIC_COLUMNS)
 
 
-def summaries_of(published: DataFrame, index: DataFrame) -> DataFrame:
+def summaries_of(index: DataFrame) -> DataFrame:
     """State means and the national mean in one aggregate (grouping sets).
 
-    The national row is the mean over all counties, not over state means.
-    ``gid`` is 0 on state rows and 1 on the national row.
+    Every averaged column is in the index, so neither the public table nor its
+    geometry is read. The national row is the mean over all counties, not over
+    state means. ``gid`` is 0 on state rows and 1 on the national row.
     """
-    extra = index.select("geoid", "icuover_max_needed", "icuover_max_needed_100k")
-    rows = published.join(extra, "geoid", "left")
+    source = {public: name for name, public in PUBLIC_RENAMES.items()}
+    rows = index.select("st_stusps", *[F.col(source.get(c, c)).alias(c)
+                                       for c in [*SUMMARY_COLUMNS, "last_ihme_update"]])
     aggs = [F.avg(F.col(c).cast("double")).alias(c) for c in SUMMARY_COLUMNS]
     aggs.append(F.max("last_ihme_update").alias("last_ihme_update"))
     return (rows.rollup("st_stusps").agg(*aggs, F.grouping_id().alias("gid")))
@@ -204,7 +208,7 @@ class ScoreRun:
         return publish_of(self.index, counties)
 
     def summaries(self) -> DataFrame:
-        return summaries_of(self.published(), self.index)
+        return summaries_of(self.index)
 
     def state_averages(self) -> DataFrame:
         return (self.summaries().where(F.col("gid") == 0)
@@ -229,7 +233,7 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_snapshot(peaks, f"{out}/forecast_peaks", run.release, "release_date")
     write_layer(run.health_table, f"{out}/attr_county_health", keys=["geoid"])
     write_layer(run.index, f"{out}/county_preparedness_full", keys=["geoid"])
-    write_layer(run.published(), f"{out}/county_preparedness", keys=["geoid"])
+    write_layer(run.published(), f"{out}/county_preparedness", keys=["geoid"], table=PUBLIC_TABLE)
     write_csv(run.state_averages().coalesce(1), f"{out}/state_preparedness_csv")
     write_csv(run.national_average().coalesce(1), f"{out}/national_preparedness_csv")
     return spark.read.parquet(f"{out}/county_preparedness")
@@ -250,19 +254,35 @@ def density_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preparedness_index(spark: SparkSession, root: str) -> DataFrame:
-    return ScoreRun(spark, root).index
+    """Replace the stored full index and return it."""
+    target = output_path(spark, root, "county_preparedness_full")
+    write_layer(ScoreRun(spark, root).index, target, keys=["geoid"])
+    return spark.read.parquet(target)
 
 
 def published_scores(spark: SparkSession, root: str) -> DataFrame:
-    return ScoreRun(spark, root).published()
+    """Replace the public table, as files and in the catalog, and return it."""
+    target = output_path(spark, root, PUBLIC_TABLE)
+    write_layer(ScoreRun(spark, root).published(), target, keys=["geoid"], table=PUBLIC_TABLE)
+    return spark.read.parquet(target)
+
+
+def _exported(averages: DataFrame, target: str) -> DataFrame:
+    """Write a summary as one headed text file and return its rows."""
+    averages = materialize(averages, "averages")
+    write_csv(averages.coalesce(1), target)
+    return averages
 
 
 def state_score_averages(spark: SparkSession, root: str) -> DataFrame:
-    return ScoreRun(spark, root).state_averages()
+    """State means of the published scores, exported as text."""
+    return _exported(ScoreRun(spark, root).state_averages(), output_path(spark, root, "state_preparedness_csv"))
 
 
 def national_score_average(spark: SparkSession, root: str) -> DataFrame:
-    return ScoreRun(spark, root).national_average()
+    """National mean of the published scores, exported as text."""
+    return _exported(ScoreRun(spark, root).national_average(),
+                     output_path(spark, root, "national_preparedness_csv"))
 
 
 def prep_level_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +310,7 @@ def approx_percentile_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preparedness_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return refresh(spark, root, out or work_path(spark, "preparedness"))
+    return refresh(spark, root, out or output_path(spark, root, "preparedness"))
 
 
 # Reference SQL (DuckDB) for the preparedness index computed from a county

@@ -73,6 +73,17 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/countylens-output"
 
 
+def output_path(spark: SparkSession, root: str, name: str) -> str:
+    """The stable folder of output ``name`` for the input tables under ``root``.
+
+    Running a job again finds and replaces its earlier output there. Without
+    ``countylens.output.dir`` each input folder has outputs of its own.
+    """
+    if spark.conf.get("countylens.output.dir", None):
+        return f"{output_root(spark)}/{name}"
+    return f"{output_root(spark)}/{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}/{name}"
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

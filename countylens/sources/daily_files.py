@@ -42,13 +42,25 @@ def read_daily_report_csv(spark: SparkSession, path: str,
             .withColumn("source_file", F.col("_metadata.file_name")))
 
 
-# Widest header a daily file is expected to have; lines are split into this
-# many text fields before columns are matched by name.
-MAX_FIELDS = 40
 # A header line is recognised by this column name.
 HEADER_MARKER = "Confirmed"
 
 
+class MissingHeaderError(ValueError):
+    """A daily file has no line that names its columns."""
+
+
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """Most fields that any file's header can have; fails if a file has no header."""
+    is_header = F.array_contains(F.split("value", r'[",\s]+'), HEADER_MARKER)
+    files = (spark.read.text(path).groupBy(F.col("_metadata.file_name").alias("source_file"))
+             .agg(F.max(F.when(is_header, F.size(F.split("value", ",")))).alias("width")))
+    found = files.agg(F.max("width"), F.min(F.when(F.col("width").isNull(), F.col("source_file")))).first()
+    if found[1] is not None:
+        raise MissingHeaderError(f"{found[1]} has no header with a column {HEADER_MARKER}")
+    return found[0] or 1
+
+
 def scan_daily_reports(spark: SparkSession, path: str,
                        schema: StructType = DAILY_REPORT_SCHEMA) -> DataFrame:
     """Read daily case files whose headers differ, matching columns by name.
@@ -59,10 +71,12 @@ def scan_daily_reports(spark: SparkSession, path: str,
     header line gives the position of every named column, and the declared
     columns are picked by that position and cast to their types. Columns a
     file lacks are null. The header lookup has one row per file and is
-    joined back by file name. A file without a header line yields no rows.
+    joined back by file name. Lines are split into as many fields as the widest
+    header has. A file without a header line fails the scan.
     """
-    generic = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(MAX_FIELDS)])
+    width = _widest_header(spark, path)
+    generic = ", ".join(f"c{i} STRING" for i in range(width))
+    fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
     lines = (spark.read.text(path)
              .select(F.col("_metadata.file_name").alias("source_file"),
                      F.from_csv("value", generic).alias("f"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countylens.session import materialize
+
 
 class KeyViolationError(ValueError):
     """A table breaks its primary key and must not be written."""
@@ -40,15 +42,18 @@ def write_layer(df: DataFrame, path: str, keys: list[str] | None = None,
                 table: str | None = None) -> None:
     """Replace the table at ``path`` (and catalog table ``table``, if named).
 
-    With ``keys`` the primary key is checked first and nothing is written on
-    a violation.
+    With ``keys`` the frame is computed once into the shared work folder and
+    its primary key checked there; nothing is published on a violation. The
+    catalog table is a view of the same files.
     """
     if keys:
+        df = materialize(df, "unchecked")
         check_primary_key(df, keys)
     df.write.mode("overwrite").parquet(path)
     if table:
         spark = df.sparkSession
-        spark.read.parquet(path).write.mode("overwrite").saveAsTable(table)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path, "parquet")
 
 
 def create_table_as(df: DataFrame, name: str, keys: list[str] | None = None) -> None:

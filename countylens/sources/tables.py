@@ -7,6 +7,7 @@ reaches the Parquet reader), and check that required columns are present.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -42,6 +43,19 @@ def scan_table(spark: SparkSession, root: str, name: str,
     return df.withColumns(fixes) if fixes else df
 
 
+def scan_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read what a job stored under ``path`` before, or None if there is no such path.
+
+    Any other problem with the stored files is an error, never an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scan_sql(spark: SparkSession, root: str, tables: list[str], query: str) -> DataFrame:
     """Register ``tables`` as temporary views and run ``query`` over them."""
     for name in tables:

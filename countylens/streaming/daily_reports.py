@@ -15,7 +15,6 @@ itself, one partition per day.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +23,7 @@ from pyspark.storagelevel import StorageLevel
 
 from countylens.plans.cases import MEASURES, county_day_history
 from countylens.sources.sinks import write_day_partitions
+from countylens.sources.tables import scan_stored
 
 
 def merge_into_history(batch: DataFrame, counties: DataFrame, target: str) -> None:
@@ -35,13 +35,10 @@ def merge_into_history(batch: DataFrame, counties: DataFrame, target: str) -> No
         days = [r[0] for r in fresh.select("report_date").distinct().collect()]
         if not days:
             return
-        try:
-            stored = (spark.read.parquet(target)
-                      .where(F.col("report_date").isin(days))
-                      .select("geoid", "report_date", *MEASURES.values()))
-            combined = stored.unionByName(fresh)
-        except AnalysisException:
-            combined = fresh  # nothing stored yet
+        stored = scan_stored(spark, target)
+        combined = fresh if stored is None else (
+            stored.where(F.col("report_date").isin(days))
+            .select("geoid", "report_date", *MEASURES.values()).unionByName(fresh))
         merged = (combined.groupBy("geoid", "report_date")
                   .agg(*[F.max(m).alias(m) for m in MEASURES.values()]))
         # The stored days are read and rewritten by one job. That is safe because
@@ -68,6 +65,8 @@ def start_daily_reports_stream(spark: SparkSession, landing: str, schema: Struct
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
     stream = reader.load(landing)
+    if "source_file" not in stream.columns:
+        stream = stream.withColumn("source_file", F.col("_metadata.file_name"))
     counties = counties.select("geoid")
     writer = (stream.writeStream
               .foreachBatch(lambda batch, _batch_id: merge_into_history(batch, counties, target))
