@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there and jobs that must materialise an
     intermediate table write it there, so that the files survive the loss of
-    an executor. The folder must be set by the cluster (or by a test).
+    an executor. The folder must be set by the cluster; a session that runs in
+    a single process makes one where none is set.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -50,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and (master == "local" or master.startswith("local[")):
+        # One process does all the work, so its own folder is shared by every task.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countylens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
