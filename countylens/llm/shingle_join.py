@@ -9,8 +9,9 @@ each group without each of its parts, so linked sets share a signature.
 
 Equal sets are one node. Among the nodes that share a signature, the most
 central one is compared with all others first; after that, only nodes that are
-not yet connected can matter, and a small sketch of each set rules out most of
-those. Every link is confirmed on the texts themselves.
+not yet connected can matter. A small sketch of each set rules out most of the
+others, and one that grows with the set nearly all the rest, so that few texts
+are moved. Every link is confirmed on the texts themselves.
 """
 
 from __future__ import annotations
@@ -108,24 +109,41 @@ def set_node(elements: np.ndarray) -> int:
                    + np.uint64(len(elements))).view(np.int64)[0])
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """Packed bits, each telling whether an odd number of elements falls on it.
+
+    There is a power of two of them: 512, or for larger sets at least three for four elements.
+    """
+    bits = max(512, 1 << (len(elements) * 3 // 4).bit_length())
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def folded(outline: np.ndarray, size: int) -> np.ndarray:
+    """The parity bits that the same set has in an outline of ``size`` bytes."""
+    return np.bitwise_xor.reduce(outline.reshape(-1, size), axis=0)
+
+
 def describe_sets(text: Column, like: Likeness) -> Column:
-    """Struct of each text's set: its node, size, and a sketch of 512 bits.
+    """Struct of each text's set: its node, size, a sketch of 512 bits and its outline.
 
     A bit of the sketch tells whether an odd number of elements falls on it, so
-    two sketches differ in no more bits than their sets do in elements. Texts
-    without words have a null node.
+    two sketches differ in no more bits than their sets do in elements. The
+    outline is such a sketch too, with about as many bits as the set has
+    elements. Texts without words have a null node.
     """
-    fields = [("node", pa.int64()), ("n_shingles", pa.int64()), *[(name, pa.int64()) for name in SKETCH]]
+    fields = ["node", "n_shingles", *SKETCH]
 
-    @F.arrow_udf(", ".join(f"{name} long" for name, _ in fields))
+    @F.arrow_udf(", ".join(f"{name} long" for name in fields) + ", outline binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            rows = np.zeros((len(column), len(fields)), np.int64)
+            rows, outlines = np.zeros((len(column), len(fields)), np.int64), []
             for k, elements in enumerate(shingle_sets(column, like.words)):
-                odd = np.bincount((elements & np.uint64(511)).astype(np.int64), minlength=512) & 1
-                rows[k] = [set_node(elements), len(elements), *np.packbits(odd.astype(np.uint8)).view(np.int64)]
+                outline = parity_bits(elements)
+                rows[k] = [set_node(elements), len(elements), *folded(outline, 64).view(np.int64)]
+                outlines.append(outline.tobytes())
             arrays = [pa.array(rows[:, k], mask=rows[:, 1] == 0 if not k else None) for k in range(len(fields))]
-            yield pa.StructArray.from_arrays(arrays, [name for name, _ in fields])
+            yield pa.StructArray.from_arrays([*arrays, pa.array(outlines, pa.binary())], [*fields, "outline"])
 
     return run(text)
 
@@ -183,6 +201,23 @@ def sketch_allows(like: Likeness, other: str) -> Column:
     return differing * (like.of + like.least) <= total * (like.of - like.least)
 
 
+def outlines_allow(one: Column, other: Column, total: Column, like: Likeness) -> Column:
+    """Whether sets with these outlines and ``total`` elements in all can be linked; never false for links."""
+
+    @F.arrow_udf("boolean")
+    def run(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ones, others, totals in columns:
+            differing = []
+            for pair in zip(ones.to_pylist(), others.to_pylist()):
+                size = min(map(len, pair))
+                a, b = (folded(np.frombuffer(outline, np.uint8), size) for outline in pair)
+                differing.append(int(np.bitwise_count((a ^ b).view(np.uint64)).sum()))
+            yield pa.array(np.array(differing, np.int64) * (like.of + like.least)
+                           <= totals.to_numpy() * (like.of - like.least))
+
+    return run(one, other, total)
+
+
 def texts_linked(one: Column, other: Column, like: Likeness) -> Column:
     """Whether two texts share enough of their shingles."""
 
@@ -202,6 +237,11 @@ def _linked(a: np.ndarray, b: np.ndarray, like: Likeness) -> bool:
 
 def _confirmed(pairs: DataFrame, known: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (node, other) whose texts are linked."""
+    outlines = known.select("node", "n_shingles", "outline")
+    drawn = pairs.join(outlines, "node").join(outlines.toDF("other", "other_n_shingles", "other_outline"), "other")
+    pairs = materialize(drawn.where(outlines_allow(F.col("outline"), F.col("other_outline"),
+                                                   F.col("n_shingles") + F.col("other_n_shingles"), like))
+                        .select("node", "other"), "likely")
     others = known.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
     texts = pairs.join(known.select("node", "text"), "node").join(others, "other")
     return materialize(texts.where(texts_linked(F.col("text"), F.col("other_text"), like))
@@ -230,7 +270,7 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     # One text for each node that shares a signature; the other documents are not needed again.
     facts = ["node", "n_shingles", *SKETCH]
-    first = sets.groupBy(*facts).agg(F.min("doc_id").alias("doc_id")).join(degrees, "node")
+    first = sets.groupBy(*facts, "outline").agg(F.min("doc_id").alias("doc_id")).join(degrees, "node")
     known = docs.join(first, "doc_id").where(describe_sets(F.col("text"), like)["node"] == F.col("node"))
     known = materialize(known, "candidates")
 
