@@ -31,6 +31,7 @@ from countylens.session import materialize, table_path
 
 BAND = 1.5
 SKETCH = [f"sketch{k}" for k in range(8)]
+SKETCHED = 8  # a sketch takes in at most about 2**8 elements
 MEMBERS_PER_TASK = 1000
 
 
@@ -110,9 +111,10 @@ def set_node(elements: np.ndarray) -> int:
 
 
 def parity_bits(elements: np.ndarray) -> np.ndarray:
-    """Packed bits, each telling whether an odd number of elements falls on it.
+    """A set's outline: packed bits, each telling whether an odd number of elements falls on it.
 
-    There is a power of two of them: 512, or for larger sets at least three for four elements.
+    Two outlines differ in no more bits than their sets do in elements. There is
+    a power of two of them: 512, or for larger sets at least three for four elements.
     """
     bits = max(512, 1 << (len(elements) * 3 // 4).bit_length())
     odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
@@ -124,24 +126,34 @@ def folded(outline: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(outline.reshape(-1, size), axis=0)
 
 
+def sketch(elements: np.ndarray, level: int) -> np.ndarray:
+    """512 parity bits, as 8 integers, of those elements whose hash begins with ``level`` zeros.
+
+    The first half has the elements of the next level, so it can be compared
+    with both halves, laid over each other, of a sketch of that level.
+    """
+    hashes = mix(elements)
+    half = hashes >> np.uint64(63 - level)
+    places = ((half << np.uint64(8)) + (hashes & np.uint64(255)))[half < 2]
+    odd = np.bincount(places.astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def describe_sets(text: Column, like: Likeness) -> Column:
-    """Struct of each text's set: its node, size, a sketch of 512 bits and its outline.
+    """Struct of each text's set: its node, size, sketch of 512 bits with its level, and outline.
 
-    A bit of the sketch tells whether an odd number of elements falls on it, so
-    two sketches differ in no more bits than their sets do in elements. The
-    outline is such a sketch too, with about as many bits as the set has
-    elements. Texts without words have a null node.
+    Texts without words have a null node.
     """
-    fields = ["node", "n_shingles", *SKETCH]
+    fields = ["node", "n_shingles", "level", *SKETCH]
 
     @F.arrow_udf(", ".join(f"{name} long" for name in fields) + ", outline binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             rows, outlines = np.zeros((len(column), len(fields)), np.int64), []
             for k, elements in enumerate(shingle_sets(column, like.words)):
-                outline = parity_bits(elements)
-                rows[k] = [set_node(elements), len(elements), *folded(outline, 64).view(np.int64)]
-                outlines.append(outline.tobytes())
+                level = max(0, len(elements).bit_length() - SKETCHED)
+                rows[k] = [set_node(elements), len(elements), level, *sketch(elements, level)]
+                outlines.append(parity_bits(elements).tobytes())
             arrays = [pa.array(rows[:, k], mask=rows[:, 1] == 0 if not k else None) for k in range(len(fields))]
             yield pa.StructArray.from_arrays([*arrays, pa.array(outlines, pa.binary())], [*fields, "outline"])
 
@@ -195,10 +207,32 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
 
 
 def sketch_allows(like: Likeness, other: str) -> Column:
-    """Whether two described sets can be linked, by their sizes and sketches; never false for links."""
-    differing = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(other + s))) for s in SKETCH), F.lit(0))
-    total = F.col("n_shingles") + F.col(f"{other}n_shingles")
-    return differing * (like.of + like.least) <= total * (like.of - like.least)
+    """Whether two described sets can be linked, by their sizes and sketches.
+
+    Sketches of level 0 are never wrong about links. On higher levels linked
+    sets differ in a number of sampled elements that is random by their hashes;
+    the chance that it exceeds the limit is below 1e-12 for a pair, so small
+    that it matters no more than equal hashes of different shingles.
+    """
+    mine, others = [F.col(s) for s in SKETCH], [F.col(other + s) for s in SKETCH]
+    size, other_size = F.col("n_shingles"), F.col(f"{other}n_shingles")
+    level, other_level = F.col("level"), F.col(f"{other}level")
+
+    def bits(pairs) -> Column:
+        return sum((F.bit_count(a.bitwiseXOR(b)) for a, b in pairs), F.lit(0))
+
+    def laid_over(halves: list[Column]) -> list[Column]:
+        return [a.bitwiseXOR(b) for a, b in zip(halves[:4], halves[4:])]
+
+    differing = (F.when(level == other_level, bits(zip(mine, others)))
+                 .when(level + 1 == other_level, bits(zip(mine[:4], laid_over(others))))
+                 .when(level == other_level + 1, bits(zip(laid_over(mine), others[:4])))
+                 .otherwise(0))
+    most = (size + other_size) * ((like.of - like.least) / (like.of + like.least))
+    expected = most / F.pow(F.lit(2.0), F.greatest(level, other_level))
+    limit = F.when(F.greatest(level, other_level) == 0, most + 0.001).otherwise(expected + 8 * F.sqrt(expected) + 12)
+    return ((F.least(size, other_size) * like.of >= F.greatest(size, other_size) * like.least)
+            & (differing <= limit))
 
 
 def outlines_allow(one: Column, other: Column, total: Column, like: Likeness) -> Column:
@@ -269,7 +303,7 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     degrees = members.groupBy("node").agg(F.count("*").alias("degree"))
 
     # One text for each node that shares a signature; the other documents are not needed again.
-    facts = ["node", "n_shingles", *SKETCH]
+    facts = ["node", "n_shingles", "level", *SKETCH]
     first = sets.groupBy(*facts, "outline").agg(F.min("doc_id").alias("doc_id")).join(degrees, "node")
     known = docs.join(first, "doc_id").where(describe_sets(F.col("text"), like)["node"] == F.col("node"))
     known = materialize(known, "candidates")
@@ -306,7 +340,7 @@ def _unconnected(members: DataFrame, roots: DataFrame, facts: DataFrame, like: L
                                              F.max("root").alias("high"))
              .where("low < high").select("signature", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int").alias("shares")))
     rows = placed.join(open_, "signature").join(facts, "node")
-    columns = ["node", "root", "n_shingles", *SKETCH]
+    columns = ["node", "root", "n_shingles", "level", *SKETCH]
     left = rows.select("signature", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), *columns)
     right = rows.select("signature", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
                         *[F.col(c).alias(f"other_{c}") for c in columns])

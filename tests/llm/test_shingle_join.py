@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from countylens.llm import shingle_join
 from countylens.llm.components import connected_components
@@ -108,3 +109,24 @@ def test_components_of_long_paths_and_hubs(spark):
 def test_empty_table(spark):
     assert shingle_join.link_documents(documents(spark, [])).count() == 0
     assert list(shingle_join.shingle_sets(pa.array([], pa.string()), 5)) == []
+
+
+def test_sketches_and_outlines_rule_out_no_linked_sets(spark):
+    """Long made-up texts with copies just inside the limit, on both sides of a level's least size, and unlike ones."""
+    rng, texts = random.Random(3), []
+    for length in (250, 262, 500, 520, 1020, 1100, 2050, 4100):
+        words = [f"w{rng.randint(0, 99999)}" for _ in range(length)]
+        texts += [" ".join(words), " ".join(words[length // 6:]), " ".join(words + [f"x{k}" for k in range(length // 5)])]
+    like, columns = Likeness(), ["n_shingles", "level", *shingle_join.SKETCH, "outline"]
+    sets = documents(spark, texts).select("doc_id", shingle_join.describe_sets(F.col("text"), like).alias("s")).select("doc_id", "s.*")
+    pairs = sets.join(sets.select(F.col("doc_id").alias("other"), *[F.col(c).alias(f"other_{c}") for c in columns]),
+                      F.col("doc_id") != F.col("other"))
+    total = F.col("n_shingles") + F.col("other_n_shingles")
+    found = pairs.select("doc_id", "other", shingle_join.sketch_allows(like, "other_").alias("sketch"),
+                         shingle_join.outlines_allow(F.col("outline"), F.col("other_outline"), total, like).alias("outline")).collect()
+    sets = [shingles(text, like.words) for text in texts]
+    linked = {(a, b) for a in range(len(sets)) for b in range(len(sets))
+              if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(linked) >= 32
+    assert linked <= {(r.doc_id, r.other) for r in found if r.sketch and r.outline}
+    assert not [r for r in found if r.doc_id // 3 != r.other // 3 and r.sketch and r.outline]
