@@ -33,7 +33,7 @@ KEPT_WORDS = 400_000
 BYTES_PER_QUERY = 250_000
 TOKENS_PER_QUERY = 500_000
 LONG_PIECE = 64
-TEXT_BYTES = 1 << 22
+TEXT_BYTES = 1 << 20
 
 # Short pieces: contract the leftmost pair of the least rank of each word, one a step.
 # A token's place is one number: its word, then its first byte; a pair is one number too.
