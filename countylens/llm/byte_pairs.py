@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countylens.llm.text_arrays import groups
+from countylens.llm.text_arrays import groups, kept
 from countylens.session import table_path
 
 # How the rank files' vocabularies split a text into pieces that merge separately.
@@ -249,11 +249,6 @@ class WordEncoder:
             yield from (found.get(k, b"") for k in range(len(ids)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
 def encode(text: Column, path: str) -> Column:
     """Token ids of each whole text by the ranks in ``path``, without special tokens.
 
@@ -264,7 +259,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array(_encoder(path).encode(column.to_pylist()), pa.binary())
+            yield pa.array(kept(WordEncoder, path).encode(column.to_pylist()), pa.binary())
 
     return run(text)
 
@@ -275,7 +270,7 @@ def decode(ids: Column, path: str) -> Column:
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            yield pa.array(_encoder(path).decode(column.to_pylist()), pa.binary())
+            yield pa.array(kept(WordEncoder, path).decode(column.to_pylist()), pa.binary())
 
     return run(ids)
 
@@ -289,9 +284,9 @@ def encode_and_decode(text: Column, path: str) -> Column:
     @F.arrow_udf("token_ids binary, decoded binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            ids = list(_encoder(path).encode(column.to_pylist()))
+            ids = list(kept(WordEncoder, path).encode(column.to_pylist()))
             yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.binary()), pa.array(_encoder(path).decode(ids), pa.binary())],
+                [pa.array(ids, pa.binary()), pa.array(kept(WordEncoder, path).decode(ids), pa.binary())],
                 ["token_ids", "decoded"])
 
     return run(text)

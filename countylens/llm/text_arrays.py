@@ -7,7 +7,8 @@ handled in slices of bounded size; a longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,16 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS = {}
 
 
+@lru_cache(maxsize=1)
+def kept(build: Callable, *args):
+    """``build(*args)``, kept in this Python worker for the next task that asks for the same.
+
+    Workers serve many jobs, so one holds a single such table at a time. Jobs
+    that need the memory and no table call ``kept.cache_clear()``.
+    """
+    return build(*args)
+
+
 class Slice(NamedTuple):
     """Consecutive rows of a column: their bytes and where each row begins."""
 
@@ -50,7 +61,9 @@ class Words(NamedTuple):
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a string column into runs of rows of about ``max_bytes``; null is an empty text."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    column = column.cast(pa.large_string())
     if not len(column):
         return
     _, offsets, data = column.buffers()
