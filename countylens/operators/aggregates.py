@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from countylens.functions.expressions import all_or_null, col
 
@@ -130,11 +129,17 @@ def peak_by_group(df: DataFrame, keys: Sequence[str], date_col: str,
 
 def mark_group_peaks(df: DataFrame, keys: Sequence[str], date_col: str,
                      measures: dict[str, tuple[str, str]]) -> DataFrame:
-    """Keep every row; fill value and date only where the row equals its group's maximum."""
-    w = Window.partitionBy(*keys)
-    out = df
-    for m in measures:
-        out = out.withColumn(f"__max_{m}", F.max(m).over(w))
+    """Keep every row; fill value and date only where the row equals its group's maximum.
+
+    The maxima are aggregated before any shuffle and joined back, so the rows of
+    a large group need not meet in one task.
+    """
+    greatest = df.groupBy(*[F.col(k).alias(f"__key_{k}") for k in keys]).agg(
+        *[F.max(m).alias(f"__max_{m}") for m in measures])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__key_{k}"))
+    out = df.join(greatest, same)
     dates, values = [], []
     for m, (value_name, date_name) in measures.items():
         hit = F.col(m).isNotNull() & (F.col(m) == F.col(f"__max_{m}"))

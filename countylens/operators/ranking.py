@@ -6,8 +6,7 @@ frame. Rows are assigned to ranges of the total order ``(value, key)`` whose
 boundaries come from a bounded sample; each range is numbered by a window
 partitioned by ``(score, range)`` and shifted by the row counts of earlier
 ranges. Because the key breaks ties, a value held by a third of all rows is
-spread over many ranges instead of landing in one. When a score has few rows
-there is one range and no sampling.
+spread over many ranges instead of landing in one.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest number of rows one range (one window task) may hold.
-ROWS_PER_RANGE = 4_000_000
+# Ranges (window tasks) that each score's rows are dealt to, whatever their number.
+RANGES = 16
 # Sample rows drawn per range to place the range boundaries.
 SAMPLES_PER_RANGE = 64
 
@@ -62,7 +61,7 @@ def _range_of(score_ix: int, bounds: list[tuple], v: Column, k: Column) -> Colum
 
 
 def percentile_scores(df: DataFrame, key: str, specs: dict[str, Rank], buckets: int = 100,
-                      method: str = "sql", rows_per_range: int = ROWS_PER_RANGE,
+                      method: str = "sql", ranges: int = RANGES,
                       seed: int = 17) -> DataFrame:
     """Add one ``int`` percentile column per spec; null values get null.
 
@@ -80,7 +79,7 @@ def percentile_scores(df: DataFrame, key: str, specs: dict[str, Rank], buckets:
             .where(F.col("v").isNotNull()))
     counts = {r["score"]: r["n"] for r in
               long.groupBy("score").agg(F.count(F.lit(1)).alias("n")).collect()}
-    bounds = _sample_bounds(long, counts, rows_per_range, seed)
+    bounds = _sample_bounds(long, counts, ranges, seed)
 
     range_expr = F.lit(0)
     if any(bounds.values()):
@@ -118,29 +117,16 @@ def percentile_scores(df: DataFrame, key: str, specs: dict[str, Rank], buckets:
     return out.join(wide, out[key] == wide["__k"], "left").drop("__k")
 
 
-def _sample_bounds(long: DataFrame, counts: dict[int, int], rows_per_range: int,
+def _sample_bounds(long: DataFrame, counts: dict[int, int], ranges: int,
                    seed: int) -> dict[int, list[tuple]]:
-    """Range boundaries per score from a bounded sample (none for small scores)."""
-    ranges = {i: -(-n // rows_per_range) for i, n in counts.items()}
-    bounds: dict[int, list[tuple]] = {i: [] for i in counts}
-    big = [i for i, r in ranges.items() if r > 1]
-    if not big:
-        return bounds
-    fractions = {i: min(1.0, ranges[i] * SAMPLES_PER_RANGE / counts[i]) for i in big}
-    sample = (long.where(F.col("score").isin(big))
-              .sampleBy("score", fractions, seed)
-              .select("score", "v", "__k").collect())
-    per: dict[int, list[tuple]] = {i: [] for i in big}
-    for row in sample:
-        per[row["score"]].append((row["v"], row["__k"]))
-    for i in big:
-        pts = sorted(per[i])
-        if not pts:
-            continue
-        step = len(pts) / ranges[i]
-        cuts = sorted({pts[min(len(pts) - 1, int(step * j))] for j in range(1, ranges[i])})
-        bounds[i] = cuts
-    return bounds
+    """Boundaries between each score's ranges, from a sample of bounded size."""
+    fractions = {i: min(1.0, ranges * SAMPLES_PER_RANGE / n) for i, n in counts.items()}
+    per: dict[int, list[tuple]] = {i: [] for i in counts}
+    if fractions:
+        for row in long.sampleBy("score", fractions, seed).select("score", "v", "__k").collect():
+            per[row["score"]].append((row["v"], row["__k"]))
+    return {i: sorted({sorted(pts)[len(pts) * j // ranges] for j in range(1, ranges)} if pts else ())
+            for i, pts in per.items()}
 
 
 def rescale_scores(df: DataFrame, specs: dict[str, Rank], top: int = 100) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.functions.expressions import (allocate_by_share, composite_mean, label_bands,
-                                              round_half_even, scaled_ratio, try_double)
+                                              ratio, round_half_even, scaled_ratio, try_double)
 from countylens.operators.ranking import Rank, percentile_scores, rescale_scores
 from countylens.plans import forecast, health
 from countylens.session import materialize, output_path
@@ -116,8 +116,8 @@ def pillar_inputs(health_table: DataFrame, states: DataFrame) -> DataFrame:
 
 def pillar_scores_of(inputs: DataFrame, method: str = "sql") -> DataFrame:
     """The nine pillar scores (six percentiles in one pass, three rescales)."""
-    scored = percentile_scores(inputs, "geoid", PERCENTILE_PILLARS, method=method)
-    return rescale_scores(scored, RESCALED_PILLARS)
+    return percentile_scores(rescale_scores(inputs, RESCALED_PILLARS), "geoid", PERCENTILE_PILLARS,
+                             method=method)
 
 
 def index_of(pillars: DataFrame, release_date, method: str = "sql") -> DataFrame:
@@ -247,10 +247,13 @@ def pillar_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def density_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked into 100 buckets by population density, and density rescaled."""
-    table = materialize(health.build_health_table(spark, root).select("geoid", "pop_density"),
-                        "density")
-    ranked = percentile_scores(table, "geoid", {"density_pct": Rank("pop_density")})
-    return rescale_scores(ranked, {"density_rescaled": Rank("pop_density")})
+    counties = scan_table(spark, root, "county_areas", ["geoid", "land_sqmi"])
+    people = scan_table(spark, root, "county_profiles", ["geoid", "total_population_2018"])
+    table = counties.join(people, "geoid", "left").select(
+        "geoid", ratio("total_population_2018", "land_sqmi").alias("pop_density"))
+    rescaled = rescale_scores(table, {"density_rescaled": Rank("pop_density")})
+    return (percentile_scores(rescaled, "geoid", {"density_pct": Rank("pop_density")})
+            .select("geoid", "pop_density", "density_pct", "density_rescaled"))
 
 
 def preparedness_index(spark: SparkSession, root: str) -> DataFrame:

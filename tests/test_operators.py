@@ -120,25 +120,25 @@ def test_collapse_max_per_column(spark):
     assert (r.a, r.b) == (5, 2)
 
 
-@pytest.mark.parametrize("rows_per_range", [4_000_000, 3])
-def test_percentile_buckets(spark, rows_per_range):
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_percentile_buckets(spark, ranges):
     df = spark.createDataFrame([(f"g{i:02d}", float(i)) for i in range(10)], "g string, v double")
     specs = {"p": Rank("v")}
-    sql_rule = percentile_scores(df, "g", specs, buckets=4, rows_per_range=rows_per_range)
+    sql_rule = percentile_scores(df, "g", specs, buckets=4, ranges=ranges)
     spread = percentile_scores(df, "g", specs, buckets=4, method="spread",
-                               rows_per_range=rows_per_range)
+                               ranges=ranges)
     assert [r.p for r in sql_rule.orderBy("g").collect()] == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4]
     assert [r.p for r in spread.orderBy("g").collect()] == [1, 1, 1, 2, 2, 3, 3, 3, 4, 4]
 
 
-@pytest.mark.parametrize("rows_per_range", [4_000_000, 2])
-def test_percentile_ties_and_nulls(spark, rows_per_range):
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_percentile_ties_and_nulls(spark, ranges):
     df = spark.createDataFrame([(f"g{i}", 7.0) for i in range(5)] + [("g9", None)],
                                "g string, v double")
     sql_rule = percentile_scores(df, "g", {"p": Rank("v", descending=True)},
-                                 rows_per_range=rows_per_range)
+                                 ranges=ranges)
     spread = percentile_scores(df, "g", {"p": Rank("v")}, method="spread",
-                               rows_per_range=rows_per_range)
+                               ranges=ranges)
     assert [r.p for r in sql_rule.orderBy("g").collect()] == [1, 2, 3, 4, 5, None]
     assert [r.p for r in spread.orderBy("g").collect()] == [1, 21, 41, 61, 81, None]
 
@@ -149,7 +149,7 @@ def test_multi_range_ranking_equals_single_range(spark):
     specs = {"a": Rank("v"), "b": Rank("v", descending=True)}
     one_range = {r.k: (r.a, r.b) for r in percentile_scores(df, "k", specs).collect()}
     many = {r.k: (r.a, r.b) for r in
-            percentile_scores(df, "k", specs, rows_per_range=17).collect()}
+            percentile_scores(df, "k", specs, ranges=12).collect()}
     assert one_range == many
 
 
@@ -400,3 +400,13 @@ def test_drivetime_refresh_resumes(spark, small_root, scratch):
     D.refresh_drive_times(origins, nodes, edges, resumed, batches=3)
     got = sorted(tuple(r) for r in spark.read.parquet(resumed).collect())
     assert got == expected and len(expected) > 0
+
+
+def test_group_peaks_are_marked_on_every_tied_row(spark):
+    df = spark.createDataFrame(
+        [("a", 1, 2.0), ("a", 2, 5.0), ("a", 3, 5.0), ("b", 1, None), (None, 1, 3.0), (None, 2, 1.0)],
+        "g string, day int, v double")
+    got = A.mark_group_peaks(df, ["g"], "day", {"v": ("peak", "peak_day")})
+    assert sorted(map(tuple, got.select("g", "day", "peak", "peak_day").collect()), key=str) == sorted(
+        [("a", 1, None, None), ("a", 2, 5.0, 2), ("a", 3, 5.0, 3), ("b", 1, None, None),
+         (None, 1, 3.0, 1), (None, 2, None, None)], key=str)

@@ -54,3 +54,12 @@ def test_scores_stay_in_range(spark, small_root):
         assert lo is None or (lo >= 0 and hi <= 100)
     states = scan_table(spark, small_root, "state_areas")
     assert states.count() > 0
+
+
+def test_density_needs_only_counties_and_profiles(spark, scratch):
+    spark.createDataFrame([("1", 2.0), ("2", 0.0), ("3", 1.0), ("4", 4.0)],
+                          "geoid string, land_sqmi double").write.parquet(f"{scratch}/county_areas.parquet")
+    spark.createDataFrame([("1", 10), ("2", 10), ("3", 25)],
+                          "geoid string, total_population_2018 long").write.parquet(f"{scratch}/county_profiles.parquet")
+    got = sorted(map(tuple, scores.density_percentiles(spark, scratch).collect()))
+    assert got == [("1", 5.0, 1, 0), ("2", None, None, None), ("3", 25.0, 2, 100), ("4", None, None, None)]
