@@ -124,9 +124,13 @@ def word_spans(part: Slice, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins, ends, np.diff(np.searchsorted(begins, part.offsets))
 
 
-def words(part: Slice, in_word: np.ndarray) -> Words:
-    """Hash every lower-cased word of a slice; equal words have equal hashes."""
-    part = part._replace(data=LOWER[part.data])
+def words(part: Slice, in_word: np.ndarray, fold: bool = True) -> Words:
+    """Hash every word of a slice; equal words have equal hashes.
+
+    With ``fold`` the letters A-Z count as lower case.
+    """
+    if fold:
+        part = part._replace(data=LOWER[part.data])
     begins, ends, counts = word_spans(part, in_word)
     sums = np.zeros(len(part.data) + 1, np.uint64)
     np.cumsum((part.data + np.uint64(1)) * _powers(_BASE, len(part.data)), out=sums[1:])
@@ -134,6 +138,15 @@ def words(part: Slice, in_word: np.ndarray) -> Words:
     return Words(mix(hashes), counts)
 
 
+def rolling(values: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hash of every run of ``size`` consecutive 64-bit values."""
+    if len(values) < size:
+        return values[:0]
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _powers(_BASE_INVERSE, len(values))[:len(sums) - size])
+
+
 def shingles(row: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of the ``size``-word shingles of one text's word hashes.
 
