@@ -83,7 +83,8 @@ def emit_pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 def arranged_pieces(docs: DataFrame, plain_of_100: int, spm_of_100: int, piece_chars: int) -> DataFrame:
     """The output in pieces; those of a document are in one partition and in order."""
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
-    return (plan_cuts(docs, plain_of_100, spm_of_100).mapInArrow(lambda batches: emit_pieces(batches, piece_chars), schema)
+    cuts = plan_cuts(docs, plain_of_100, spm_of_100)
+    return (cuts.mapInArrow(lambda batches: emit_pieces(batches, piece_chars), schema)
             .repartition("doc_id", "version").sortWithinPartitions("doc_id", "version", "position"))
 
 
@@ -199,7 +200,8 @@ def digest_restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pc.if_else(plain, none, n_prefix), pc.if_else(plain, none, n_middle), ends.column(9),
              pa.array(restored, pa.string())],
             ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"])
-        yield result.take(pa.array([k for k, n in enumerate(ends.column(10).to_pylist()) for _ in range(n)], pa.int32()))
+        copies = ends.column(10).to_pylist()
+        yield result.take(pa.array([k for k, n in enumerate(copies) for _ in range(n)], pa.int32()))
 
 
 def check_restoration(docs: DataFrame, plain_of_100: int = 10, spm_of_100: int = 20,

@@ -21,6 +21,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,11 +38,11 @@ RANGE_CHARS = 1 << 16
 # Texts hold up to 2**31 bytes, so this many joins of so many fragments suffice.
 FAN_IN, LEVELS = 32, 3
 
-TEXT_BYTES = 1 << 21
+TEXT_BYTES = 1 << 20
 BATCH_BYTES = 1 << 18
-KEPT_BYTES = 1 << 27
+KEPT_BYTES = 1 << 26
 UNIT_BYTES = 300
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 WIDE_GROUP = 1 << 12
 
 TEXTS = "doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -97,19 +98,31 @@ def linked_pairs(owner: np.ndarray, a: np.ndarray, a_group: np.ndarray, b: np.nd
     return keys >> 32, keys & 0xFFFFFFFF, links
 
 
-def write_groups(a: list[int], n_a: list[int], b: list[int], n_b: list[int]) -> list[str]:
-    """Each group as text: ids of the first tokenizer, a bar, ids of the second."""
-    a, b, out, i, j = list(map(str, a)), list(map(str, b)), [], 0, 0
-    for x, y in zip(n_a, n_b):
-        out.append(f"{','.join(a[i:i + x])}|{','.join(b[j:j + y])}")
-        i, j = i + x, j + y
-    return out
+def write_groups(a: np.ndarray, a_group: np.ndarray, b: np.ndarray,
+                 b_group: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Text of all tokens in the order of their groups, each with the mark that follows it, and their groups.
+
+    Ids of one side are separated by a comma; a bar ends the first side and a
+    semicolon the second.
+    """
+    a_last, b_last = (np.r_[g[1:] != g[:-1], True][:len(g)] for g in (a_group, b_group))
+    order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+    marked = np.r_[3 * a + a_last, 3 * b + 2 * b_last][order]
+    names = id_names()
+    return [names[k] for k in marked.tolist()], np.r_[a_group, b_group][order]
+
+
+@lru_cache(maxsize=1)
+def id_names() -> list[str]:
+    """Every id followed by a comma, a bar and a semicolon."""
+    return [f"{k}{mark}" for k in range(1 << 16) for mark in ",|;"]
 
 
 def close(a: np.ndarray, a_group: np.ndarray, b: np.ndarray, b_group: np.ndarray, n_groups: int) -> Groups:
+    """Summarise groups from their tokens' ids and the number of each token's group."""
     n_a, n_b = np.bincount(a_group, minlength=n_groups), np.bincount(b_group, minlength=n_groups)
     _, pairs, links = linked_pairs(np.zeros(n_groups, np.int64), a, a_group, b, b_group, n_groups)
-    return Groups(";".join(write_groups(a.tolist(), n_a.tolist(), b.tolist(), n_b.tolist())),
+    return Groups("".join(write_groups(a, a_group, b, b_group)[0])[:-1],
                   len(a), len(b), n_groups, int((n_a * n_b).sum()), pairs, links)
 
 
@@ -194,49 +207,56 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.texts: list[str] = []
         # Rows: whether it can be aligned, tokens of each side, groups, links, first and number of its pairs.
-        self.numbers = np.zeros((7, 0), np.int64)
-        self.pairs = self.links = np.zeros(0, np.int64)
-        self.held = 0
-
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
-        """Ids of both tokenizers for a blank and each text, and whether both give back its bytes."""
-        spaced = [" " + text for text in texts]
-        a = [code.ids for code in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        same = [b"".join(map(self.bytes_a.__getitem__, x)) == (raw := text.encode())
-                and b"".join(map(self.bytes_b.__getitem__, y)) == raw for text, x, y in zip(spaced, a, b)]
-        return a, b, same
+        self.numbers = [np.zeros((7, 0), np.int64)]
+        self.pairs, self.links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        self.n_pairs = self.held = 0
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers for a blank and the text, or None if one doesn't give back its bytes."""
+        raw = b" " + text.encode()
+        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        if b"".join(map(self.bytes_a.__getitem__, a)) != raw:
+            return None
+        b = self.b.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, b)) != raw:
+            return None
+        return np.array(a, np.int64), np.array(b, np.int64)
 
     def fragment(self, text: str) -> Fragment | None:
-        (a,), (b,), (same,) = self.encode([text])
-        if not same:
+        found = self.encode(text)
+        if found is None:
             return None
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        a, b = found
         return fragment(a, np.cumsum(self.sizes_a[a]), b, np.cumsum(self.sizes_b[b]))
 
     def learn(self, units: list[str]) -> None:
-        """Align units that are new, all at once, as if they were one text."""
-        a, b, same = self.encode(units)
+        """Align units that are new, all at once, as the text that they make with blanks between them."""
+        found = self.encode(" ".join(units))
+        if found is None and len(units) > 1:
+            self.learn(units[:len(units) // 2])
+            self.learn(units[len(units) // 2:])
+            return
         n = len(units)
-        unit_a = np.repeat(np.arange(n), [len(x) if ok else 0 for x, ok in zip(a, same)])
-        unit_b = np.repeat(np.arange(n), [len(x) if ok else 0 for x, ok in zip(b, same)])
-        a, b = (np.array([i for x, ok in zip(ids, same) if ok for i in x], np.int64) for ids in (a, b))
+        a, b = found or (np.zeros(0, np.int64),) * 2
         a_ends, b_ends = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        shared = np.intersect1d(a_ends, b_ends)
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
         n_a, n_b = np.bincount(a_group, minlength=len(shared)), np.bincount(b_group, minlength=len(shared))
-        unit = unit_a[np.cumsum(n_a) - 1]
+        # Every unit ends where tokens of both sides do.
+        unit = np.searchsorted(np.cumsum([len(u.encode()) + 1 for u in units]), shared)
         owner, pairs, links = linked_pairs(unit, a, a_group, b, b_group, len(shared))
-        n_groups, n_pairs = np.bincount(unit, minlength=n), np.bincount(owner, minlength=n)
-        written = write_groups(a.tolist(), n_a.tolist(), b.tolist(), n_b.tolist())
-        ends = np.cumsum(n_groups).tolist()
+        n_pairs = np.bincount(owner, minlength=n)
+        written, group = write_groups(a, a_group, b, b_group)
+        ends = np.cumsum(np.bincount(unit[group], minlength=n)).tolist()
         self.known.update(zip(units, range(len(self.texts), len(self.texts) + n)))
-        self.texts += [";".join(written[i:j]) for i, j in zip([0, *ends], ends)]
-        self.numbers = np.concatenate([self.numbers, np.stack([
-            np.array(same, np.int64), np.bincount(unit_a, minlength=n), np.bincount(unit_b, minlength=n), n_groups,
-            np.bincount(unit, n_a * n_b, n).astype(np.int64),
-            np.cumsum(n_pairs) - n_pairs + len(self.pairs), n_pairs])], 1)
-        self.pairs, self.links = np.concatenate([self.pairs, pairs]), np.concatenate([self.links, links])
+        self.texts += ["".join(written[i:j]) for i, j in zip([0, *ends], ends)]
+        self.numbers.append(np.stack([
+            np.full(n, found is not None, np.int64), np.bincount(unit, n_a, n), np.bincount(unit, n_b, n),
+            np.bincount(unit, minlength=n), np.bincount(unit, n_a * n_b, n),
+            np.cumsum(n_pairs) - n_pairs + self.n_pairs, n_pairs]).astype(np.int64))
+        self.n_pairs += len(pairs)
+        self.pairs.append(pairs)
+        self.links.append(links)
         self.held += sum(UNIT_BYTES + 12 * len(unit) for unit in units)
 
     def align(self, texts: list[str | None]) -> Iterator[Groups | None]:
@@ -245,24 +265,30 @@ class Aligner:
             if self.held > KEPT_BYTES:
                 self.forget()
             units = [CUT.split(text) if text else [] for text in part]
-            for batch in runs_of([*set().union(*units).difference(self.known)], BATCH_BYTES):
+            new = set().union(*units).difference(self.known)
+            # White space at the ends of a text would run into the blanks between units.
+            edges = [unit for unit in new if unit[0].isspace() or unit[-1].isspace()]
+            for batch in [*runs_of([*new.difference(edges)], BATCH_BYTES), *([unit] for unit in edges)]:
                 self.learn(batch)
-            at = np.fromiter((self.known[u] for text in units for u in text), np.int64, sum(map(len, units)))
+            for rows in (self.numbers, self.pairs, self.links):
+                rows[:] = [np.concatenate(rows, -1)]
+            (numbers,), (pairs,), (links_of,) = self.numbers, self.pairs, self.links
+            at = np.array([*map(self.known.__getitem__, chain.from_iterable(units))], np.int64)
             owner = np.repeat(np.arange(len(part)), list(map(len, units)))
             # Pairs of each text: of its distinct units, times their occurrences.
             used, times = np.unique(owner * len(self.texts) + at, return_counts=True)
-            first, size = self.numbers[5:, used % len(self.texts)]
+            first, size = numbers[5:, used % len(self.texts)]
             place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(first, size)
-            keys, where = np.unique(np.repeat(used // len(self.texts), size) << 32 | self.pairs[place],
+            keys, where = np.unique(np.repeat(used // len(self.texts), size) << 32 | pairs[place],
                                     return_inverse=True)
-            links = np.bincount(where, self.links[place] * np.repeat(times, size), len(keys)).astype(np.int64)
+            links = np.bincount(where, links_of[place] * np.repeat(times, size), len(keys)).astype(np.int64)
             cuts = np.searchsorted(keys, np.arange(len(part) + 1) << 32)
             keys &= 0xFFFFFFFF
             begin = 0
             for k, text in enumerate(units):
                 own, begin = at[begin:begin + len(text)], begin + len(text)
-                same, n_a, n_b, n_groups, n_links = self.numbers[:5, own].sum(1).tolist()
-                yield Groups(";".join(map(self.texts.__getitem__, own.tolist())), n_a, n_b, n_groups, n_links,
+                same, n_a, n_b, n_groups, n_links = numbers[:5, own].sum(1).tolist()
+                yield Groups("".join(map(self.texts.__getitem__, own.tolist()))[:-1], n_a, n_b, n_groups, n_links,
                              keys[cuts[k]:cuts[k + 1]], links[cuts[k]:cuts[k + 1]],
                              ) if text and same == len(text) else None
 
@@ -402,8 +428,9 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 pairs, n = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), block)), pa.array(pairs.astype(np.int64)),
-                                                  pa.array(n)], ["block", "pair", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(pairs), block)), pa.array(pairs.astype(np.int64)), pa.array(n)],
+                    ["block", "pair", "n"])
 
     return blocks.select("block", "pairs").mapInArrow(count, "block long, pair long, n long")
 
