@@ -15,6 +15,7 @@ that follow.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import pickle
 import re
@@ -29,11 +30,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countylens.llm.byte_pairs import SPLIT_PATTERN
 from countylens.llm.text_arrays import groups as runs_of
 from countylens.session import materialize, table_path
 
 # A blank between two other characters always begins a new token.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+WIDE_SPACE = re.compile(r" \s"), re.compile(r"[^\S ] ")
 RANGE_CHARS = 1 << 16
 # Texts hold up to 2**31 bytes, so this many joins of so many fragments suffice.
 FAN_IN, LEVELS = 32, 3
@@ -173,28 +176,47 @@ def finish(x: Fragment | None) -> Groups | None:
     return None if x is None else add(one_group(*x.prefix), x.closed)
 
 
+def byte_level_ids(path: str) -> dict[bytes, int]:
+    """The bytes of every ordinary token of a byte-level ``.json`` vocabulary, with its id, in order of ids.
+
+    Where each merge makes the token with the next id, as here, the ids are also
+    the ranks that the much faster ``tiktoken`` encodes by.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merges = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+    if [model["vocab"][token] for token in merges] != list(range(256, 256 + len(merges))):
+        raise ValueError(f"{path} doesn't number its tokens in the order of its merges")
+    # Byte-level vocabularies write printable bytes as themselves, the others by characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [k for k in range(256) if k not in printable]
+    of_char = {chr(k): k for k in printable} | {chr(256 + k): byte for k, byte in enumerate(other)}
+    tokens = sorted(model["vocab"].items(), key=lambda item: item[1])[:256 + len(merges)]
+    return {bytes(map(of_char.__getitem__, token)): k for token, k in tokens}
+
+
+def cut_into_units(text: str | None) -> list[str]:
+    """A text in the parts between its cuts; most texts can simply be split at blanks."""
+    if not text:
+        return []
+    if text[0] == " " or text[-1] == " " or any(pattern.search(text) for pattern in WIDE_SPACE):
+        return CUT.split(text)
+    return text.split(" ")
+
+
 class Aligner:
     """Two tokenizers, and the units of text that have been aligned so far."""
 
     def __init__(self, path_a: str, path_b: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        ids = byte_level_ids(path_a)
+        self.a = Encoding("aligned", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={})
         self.b = SentencePieceProcessor(model_file=path_b)
-        # The 256 bytes as byte-level vocabularies write them: printable ones as
-        # themselves, the others by characters from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [k for k in range(256) if k not in printable]
-        of_char = {chr(k): k for k in printable} | {chr(256 + k): byte for k, byte in enumerate(other)}
-        size = self.a.get_vocab_size()
-        self.bytes_a = [bytes(of_char.get(c, 63) for c in self.a.id_to_token(k) or "") for k in range(size)]
+        self.bytes_a = list(ids)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        if max(size, len(pieces)) > 1 << 16:
+        if max(len(ids), len(pieces)) > 1 << 16:
             raise ValueError("vocabularies of more than 65,536 ids can't be aligned")
         if any("▁" in piece.lstrip("▁") for piece in pieces):
             raise ValueError(f"{path_b} has pieces with a blank inside, so texts can't be cut at blanks")
@@ -211,27 +233,28 @@ class Aligner:
         self.pairs, self.links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         self.n_pairs = self.held = 0
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both tokenizers for a blank and the text, or None if one doesn't give back its bytes."""
-        raw = b" " + text.encode()
-        a = self.a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
-        if b"".join(map(self.bytes_a.__getitem__, a)) != raw:
-            return None
-        b = self.b.encode(text)
-        if b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-            return None
+    def encode(self, units: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both tokenizers for units with a blank before each.
+
+        None if a tokenizer doesn't give back the bytes of the units.
+        """
+        text = "".join([" " + unit for unit in units])
+        a, b = self.a.encode_ordinary(text), [*chain.from_iterable(self.b.encode(units, num_threads=1))]
+        for ids, table in ((a, self.bytes_a), (b, self.bytes_b)):
+            if b"".join(map(table.__getitem__, ids)) != text.encode():
+                return None
         return np.array(a, np.int64), np.array(b, np.int64)
 
     def fragment(self, text: str) -> Fragment | None:
-        found = self.encode(text)
+        found = self.encode([text])
         if found is None:
             return None
         a, b = found
         return fragment(a, np.cumsum(self.sizes_a[a]), b, np.cumsum(self.sizes_b[b]))
 
     def learn(self, units: list[str]) -> None:
-        """Align units that are new, all at once, as the text that they make with blanks between them."""
-        found = self.encode(" ".join(units))
+        """Align units that are new, all at once, as if they were one text."""
+        found = self.encode(units)
         if found is None and len(units) > 1:
             self.learn(units[:len(units) // 2])
             self.learn(units[len(units) // 2:])
@@ -264,16 +287,18 @@ class Aligner:
         for part in runs_of(texts, TEXT_BYTES):
             if self.held > KEPT_BYTES:
                 self.forget()
-            units = [CUT.split(text) if text else [] for text in part]
+            units = [*map(cut_into_units, part)]
             new = set().union(*units).difference(self.known)
             # White space at the ends of a text would run into the blanks between units.
-            edges = [unit for unit in new if unit[0].isspace() or unit[-1].isspace()]
+            edges = new.intersection(unit for text in units for unit in text[:1] + text[-1:]
+                                     if unit[0].isspace() or unit[-1].isspace())
             for batch in [*runs_of([*new.difference(edges)], BATCH_BYTES), *([unit] for unit in edges)]:
                 self.learn(batch)
             for rows in (self.numbers, self.pairs, self.links):
                 rows[:] = [np.concatenate(rows, -1)]
             (numbers,), (pairs,), (links_of,) = self.numbers, self.pairs, self.links
-            at = np.array([*map(self.known.__getitem__, chain.from_iterable(units))], np.int64)
+            places = [*map(self.known.__getitem__, chain.from_iterable(units))]
+            at = np.array(places, np.int64)
             owner = np.repeat(np.arange(len(part)), list(map(len, units)))
             # Pairs of each text: of its distinct units, times their occurrences.
             used, times = np.unique(owner * len(self.texts) + at, return_counts=True)
@@ -284,13 +309,12 @@ class Aligner:
             links = np.bincount(where, links_of[place] * np.repeat(times, size), len(keys)).astype(np.int64)
             cuts = np.searchsorted(keys, np.arange(len(part) + 1) << 32)
             keys &= 0xFFFFFFFF
+            sums = np.stack([np.bincount(owner, row[at], len(part)) for row in numbers[:5]], 1).astype(np.int64)
             begin = 0
-            for k, text in enumerate(units):
-                own, begin = at[begin:begin + len(text)], begin + len(text)
-                same, n_a, n_b, n_groups, n_links = numbers[:5, own].sum(1).tolist()
-                yield Groups("".join(map(self.texts.__getitem__, own.tolist()))[:-1], n_a, n_b, n_groups, n_links,
-                             keys[cuts[k]:cuts[k + 1]], links[cuts[k]:cuts[k + 1]],
-                             ) if text and same == len(text) else None
+            for k, (text, (same, *sizes)) in enumerate(zip(units, sums.tolist())):
+                own, begin = places[begin:begin + len(text)], begin + len(text)
+                yield Groups("".join(map(self.texts.__getitem__, own))[:-1], *sizes, keys[cuts[k]:cuts[k + 1]],
+                             links[cuts[k]:cuts[k + 1]]) if text and same == len(text) else None
 
 
 @lru_cache(maxsize=1)
@@ -425,6 +449,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     """Columns block, pair and n: in how many texts of the block each pair of ids is linked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 pairs, n = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
@@ -455,6 +480,7 @@ def rate_links(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     answers = asked.select("block", "pair").join(counts, "pair")
 
     def rate(block: pa.Table, known: pa.Table) -> pa.Table:
+        aligner.cache_clear()
         texts = block["texts"].combine_chunks().flatten()
         sizes, pairs, links = (np.frombuffer(block[c][0].as_py(), kind).astype(np.int64)
                                for c, kind in (("sizes", np.uint32), ("pairs", np.uint32), ("links", np.int64)))
