@@ -412,6 +412,8 @@ def aligned_blocks(docs: DataFrame, path_a: str, path_b: str, digest: bool) -> D
                 if held > BLOCK_BYTES:
                     yield to_block(ids, found, batch.schema.field(0).type)
                     ids, found, held = [], [], 0
+        # An executor's idle workers would otherwise each hold as much as the busy ones.
+        aligner(path_a, path_b).forget()
         if ids:
             yield to_block(ids, found, batch.schema.field(0).type)
 
