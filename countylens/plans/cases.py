@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.functions.expressions import ratio, report_date_from_file
-from countylens.session import output_path
+from countylens.session import materialize, output_path
+from countylens.sources.daily_files import readable_reports, scan_daily_reports, unreadable_files
 from countylens.sources.sinks import write_day_partitions, write_layer, write_snapshot
 from countylens.sources.tables import REPORT_COLUMNS, scan_table
 
@@ -194,6 +195,31 @@ def publish_daily_update(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.parquet(f"{out}/covid_19_county_latest")
 
 
+def update_from_files(spark: SparkSession, landing: str, counties: DataFrame, out: str,
+                      run_date: date | None = None) -> DataFrame:
+    """The daily update from landed files: every day's file is read once, by its own header.
+
+    Writes three tables under ``out``: the wide history of all loaded days, kept
+    under the run date (today unless given); the latest table, which replaces
+    the one before; and the files that could not be read, with the reason. Days
+    without a readable file are skipped. Returns the latest table as stored.
+    """
+    reports = materialize(scan_daily_reports(spark, landing), "daily-reports")
+    skipped = unreadable_files(reports)
+    skipped.write.mode("overwrite").parquet(f"{out}/covid_19_skipped_files")
+    for row in skipped.collect():
+        log.warning("skipped %s: %s", row.source_file, row.problem)
+    readable = readable_reports(reports)
+    days = sorted(r[0] for r in loaded_days(readable).collect())
+    if not days:
+        raise NoReportsLoadedError(f"no daily case file could be read in {landing}")
+    counties = counties.select("geoid", "name", "st_stusps")
+    history = materialize(county_day_history(readable, counties), "daily-history")
+    write_snapshot(wide_history(history, counties, days, days[-1]), f"{out}/covid_19_county", run_date or date.today())
+    write_layer(latest_snapshot(history, counties, days[-1]), f"{out}/covid_19_county_latest", keys=["geoid"])
+    return spark.read.parquet(f"{out}/covid_19_county_latest")
+
+
 def county_case_trend(spark: SparkSession, root: str) -> DataFrame:
     """New cases per county and calendar day, with a seven-day average per 100,000 people.
 

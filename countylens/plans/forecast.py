@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from countylens.functions.expressions import parse_date, release_date_from_path
 from countylens.operators.aggregates import mark_group_peaks, peak_by_group
 from countylens.session import output_path
+from countylens.sources.archives import archive_members, read_members
 from countylens.sources.sinks import read_snapshot, write_snapshot
 from countylens.sources.tables import FORECAST_COLUMNS, scan_table
 
@@ -29,6 +31,13 @@ MEASURES = {
 DATE_FORMAT = "yyyy-MM-dd"
 
 
+# Columns of a forecast file inside a release archive.
+MEMBER_SCHEMA = StructType([
+    StructField("v1", LongType()), StructField("location_id", LongType()), StructField("location_name", StringType()),
+    StructField("date", StringType()), *[StructField(m, DoubleType()) for m in MEASURES]])
+MEMBER_NAME = "Hospitalization_all_locs.csv"
+
+
 def _outputs() -> dict[str, tuple[str, str]]:
     return {m: (f"{p}_max_needed", f"{p}_max_date") for m, p in MEASURES.items()}
 
@@ -67,6 +76,23 @@ def newest_rows(forecast: DataFrame, release_date) -> DataFrame:
     return with_release(forecast).where(F.col("release_date") == F.lit(release_date))
 
 
+def load_newest_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the newest forecast among the release archives under ``path``, countries included.
+
+    The release date is read from the folder inside the archive, so archives can
+    have any name; only forecast files of the newest date are opened. Returns
+    ``release_path`` (the file's path in its archive), ``release_date``, and the
+    columns of the file with ``date`` as a date, null if it can't be read.
+    """
+    members = (archive_members(spark, path).where(F.element_at(F.split("member", "/"), -1) == MEMBER_NAME)
+               .withColumn("release_date", release_date_from_path("member"))
+               .where(F.col("release_date").isNotNull()))
+    newest = members.agg(F.max("release_date")).first()[0]
+    rows = read_members(members.where(F.col("release_date") == F.lit(newest)), MEMBER_SCHEMA)
+    return rows.select(F.col("member").alias("release_path"), F.lit(newest).cast("date").alias("release_date"),
+                       "v1", "location_id", "location_name", parse_date("date", DATE_FORMAT).alias("date"), *MEASURES)
+
+
 def location_peaks(rows: DataFrame, keys=("location_name",)) -> DataFrame:
     """Peak value and latest peak date of each measure per location."""
     return peak_by_group(with_day(rows), list(keys), "day", _outputs())

@@ -1,94 +1,116 @@
-"""Daily case files as they land: one ``MM-dd-yyyy.csv`` per report day."""
+"""Daily case files as they land: one headed CSV file ``MM-dd-yyyy.csv`` per report day.
+
+Files gain, lose and reorder columns over time, so every file is read by its
+own header. One scan hands each file whole to one task (a file holds a single
+day), and batch loads and streams use the same reader.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-# Declared schema of a daily case file. FIPS is text so that leading zeros
-# survive; nothing is inferred.
-DAILY_REPORT_SCHEMA = StructType([
+# Declared columns of a daily case file that jobs use. FIPS is text so that leading zeros survive.
+REPORT_SCHEMA = StructType([
     StructField("FIPS", StringType()),
-    StructField("Admin2", StringType()),
-    StructField("Province_State", StringType()),
-    StructField("Country_Region", StringType()),
-    StructField("Last_Update", TimestampType()),
-    StructField("Lat", DoubleType()),
-    StructField("Long_", DoubleType()),
     StructField("Confirmed", LongType()),
     StructField("Deaths", LongType()),
     StructField("Recovered", LongType()),
     StructField("Active", LongType()),
-    StructField("Combined_Key", StringType()),
 ])
+# A file without these columns can't be a daily case file.
+REQUIRED = ("FIPS", "Confirmed")
+FILE_NAMES = "[0-9][0-9]-[0-9][0-9]-[0-9][0-9][0-9][0-9].csv"
 
 
-def read_daily_report_csv(spark: SparkSession, path: str,
-                          schema: StructType = DAILY_REPORT_SCHEMA) -> DataFrame:
-    """Read headed daily CSV files with the declared schema.
+class UnreadableFileError(ValueError):
+    """A landed file is no daily case file."""
 
-    ``enforceSchema`` is off, so a file whose header does not name the
-    declared columns in order fails loudly instead of being read by position
-    into the wrong columns. Each row carries its ``source_file`` name, from
-    which the report date is taken.
-    """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path)
-            .withColumn("source_file", F.col("_metadata.file_name")))
 
+def read_report(content: bytes, names: list[str]) -> pa.Table:
+    """The named columns of one file as text; columns that it lacks are null."""
+    header = next(csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")), [])
+    missing = [name for name in REQUIRED if name not in header]
+    if missing:
+        raise UnreadableFileError(f"the header has no column {', '.join(missing)}")
+    return pacsv.read_csv(
+        io.BytesIO(content), pacsv.ReadOptions(use_threads=False), pacsv.ParseOptions(newlines_in_values=True),
+        pacsv.ConvertOptions(column_types={name: pa.string() for name in names}, include_columns=names,
+                             include_missing_columns=True, null_values=[""], strings_can_be_null=True))
 
-# A header line is recognised by this column name.
-HEADER_MARKER = "Confirmed"
 
+def parse_reports(files: DataFrame, schema: StructType = REPORT_SCHEMA) -> DataFrame:
+    """Rows of daily case files given as ``path`` and ``content``, by the names in each file's header.
+
+    Returns the columns of ``schema``, ``source_file`` and ``source_folder`` (the
+    names of the file and of the folder that holds it) and ``problem``. A file
+    that can't be read gives one row that says why in ``problem``; no row of it
+    is used. A file without rows gives one row of nulls, so that its day counts
+    as loaded. Counts that aren't numbers are null.
+    """
+    names = schema.names
+    text = ", ".join([f"`{name}` string" for name in names] + ["path string", "problem string"])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = pa.table({name: pa.nulls(1, pa.string()) for name in names})
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                problem = None
+                try:
+                    rows = read_report(content.as_py(), names)
+                except (UnreadableFileError, UnicodeDecodeError, csv.Error, pa.ArrowInvalid) as error:
+                    rows, problem = none, str(error)
+                rows = rows if len(rows) else none
+                yield from (rows.append_column("path", pa.array([path] * len(rows), pa.string()))
+                            .append_column("problem", pa.array([problem] * len(rows), pa.string())).to_batches())
 
-class MissingHeaderError(ValueError):
-    """A daily file has no line that names its columns."""
+    folders = F.split("path", "/")
+    values = [F.coalesce(F.col(f.name).try_cast("long"), F.col(f.name).try_cast("double").try_cast("long"))
+              if f.dataType == LongType() else F.col(f.name).try_cast(f.dataType) for f in schema.fields]
+    return (files.select("path", "content").mapInArrow(parse, text)
+            .select(*[value.alias(name) for name, value in zip(names, values)],
+                    F.try_element_at(folders, F.lit(-1)).alias("source_file"),
+                    F.try_element_at(folders, F.lit(-2)).alias("source_folder"), "problem"))
 
 
-def _widest_header(spark: SparkSession, path: str) -> int:
-    """Most fields that any file's header can have; fails if a file has no header."""
-    is_header = F.array_contains(F.split("value", r'[",\s]+'), HEADER_MARKER)
-    files = (spark.read.text(path).groupBy(F.col("_metadata.file_name").alias("source_file"))
-             .agg(F.max(F.when(is_header, F.size(F.split("value", ",")))).alias("width")))
-    found = files.agg(F.max("width"), F.min(F.when(F.col("width").isNull(), F.col("source_file")))).first()
-    if found[1] is not None:
-        raise MissingHeaderError(f"{found[1]} has no header with a column {HEADER_MARKER}")
-    return found[0] or 1
+def landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The daily case files in ``path`` and its folders, whole; files with other names are ignored."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", FILE_NAMES)
+            .option("recursiveFileLookup", True).load(path))
 
 
-def scan_daily_reports(spark: SparkSession, path: str,
-                       schema: StructType = DAILY_REPORT_SCHEMA) -> DataFrame:
-    """Read daily case files whose headers differ, matching columns by name.
+def empty_files(files: DataFrame) -> DataFrame:
+    """Files of no bytes, as :func:`unreadable_files` lists them.
 
-    Files gain, lose and reorder columns over time, so one positional schema
-    cannot read them all. Every line is parsed by Spark's CSV parser into
-    plain text fields (quotes and embedded commas handled); each file's
-    header line gives the position of every named column, and the declared
-    columns are picked by that position and cast to their types. Columns a
-    file lacks are null. The header lookup has one row per file and is
-    joined back by file name. Lines are split into as many fields as the widest
-    header has. A file without a header line fails the scan.
+    Spark lists such files but hands none of them to a task.
     """
-    width = _widest_header(spark, path)
-    generic = ", ".join(f"c{i} STRING" for i in range(width))
-    fields = F.array(*[F.col(f"f.c{i}") for i in range(width)])
-    lines = (spark.read.text(path)
-             .select(F.col("_metadata.file_name").alias("source_file"),
-                     F.from_csv("value", generic).alias("f"))
-             .select("source_file", fields.alias("fields")))
-    # Short lines leave null fields, and array_contains is then null, not false.
-    is_header = F.coalesce(F.array_contains("fields", HEADER_MARKER), F.lit(False))
-    headers = (lines.where(is_header)
-               .groupBy("source_file").agg(F.first("fields").alias("header")))
-    rows = lines.where(~is_header).join(headers, "source_file", "inner")
-    picked = []
-    for f in schema.fields:
-        pos = F.array_position("header", f.name).cast("int")
-        value = F.nullif(F.element_at("fields", F.greatest(pos, F.lit(1))), F.lit(""))
-        picked.append(F.when(pos > 0, value.try_cast(f.dataType)).alias(f.name))
-    return rows.select(*picked, "source_file")
+    listed = [tuple(unquote(path).split("/")[-2:]) for path in files.inputFiles()]
+    parts = F.split("path", "/")
+    read = files.select(F.try_element_at(parts, F.lit(-2)).alias("source_folder"),
+                        F.try_element_at(parts, F.lit(-1)).alias("source_file"))
+    return (files.sparkSession.createDataFrame(listed, "source_folder string, source_file string")
+            .join(read, ["source_folder", "source_file"], "left_anti")
+            .withColumn("problem", F.lit("the file is empty")))
+
+
+def scan_daily_reports(spark: SparkSession, path: str, schema: StructType = REPORT_SCHEMA) -> DataFrame:
+    """Rows of all daily case files under ``path``, as :func:`parse_reports` returns them."""
+    files = landed_files(spark, path)
+    return parse_reports(files, schema).unionByName(empty_files(files), allowMissingColumns=True)
+
+
+def unreadable_files(reports: DataFrame) -> DataFrame:
+    """Files that were skipped, and why: columns source_folder, source_file and problem."""
+    return reports.where(F.col("problem").isNotNull()).select("source_folder", "source_file", "problem")
+
+
+def readable_reports(reports: DataFrame) -> DataFrame:
+    return reports.where(F.col("problem").isNull()).drop("problem")

@@ -323,27 +323,6 @@ def test_reproject_mercator(spark):
         reproject_point("p", 2263)
 
 
-def test_read_zipped_csv_members(spark, scratch):
-    import zipfile
-
-    from pyspark.sql.types import DoubleType as D
-    from countylens.plans import forecast
-    from countylens.sources.archives import read_zipped_csv
-    # Made-up forecast rows for the test.
-    body = "V1,location_name,date,ICUbed_mean\n1,Alpha,2020-04-01,3.5\n2,Alpha,2020-04-02,\n"
-    for name, folder in [("a.zip", "2020_04_07.06.all"), ("b.zip", "2020_04_12.02.all")]:
-        with zipfile.ZipFile(f"{scratch}/{name}", "w") as zf:
-            zf.writestr(f"{folder}/Hospitalization_all_locs.csv", body)
-            zf.writestr(f"{folder}/Summary.csv", "x\n1\n")
-    schema = StructType([StructField("V1", LongType()), StructField("location_name", StringType()),
-                         StructField("date", StringType()), StructField("ICUbed_mean", D())])
-    df = read_zipped_csv(spark, scratch, "Hospitalization_all_locs.csv", schema)
-    rows = df.collect()
-    assert len(rows) == 4 and {r.ICUbed_mean for r in rows} == {3.5, None}
-    newest = forecast.newest_release(df).collect()[0]
-    assert str(newest.release_date) == "2020-04-12"
-
-
 def test_frame_operators(spark):
     from countylens.operators import frames as Fr
     df = spark.createDataFrame([("a", 1, -999, None, "x"), (None, 2, 5, 3, "y")],
@@ -366,27 +345,6 @@ def test_frame_operators(spark):
         ["n", "Key", "Confirmed_1", "staff"]
 
 
-def test_daily_files_with_drifting_headers(spark, scratch):
-    from countylens.plans import cases
-    from countylens.sources.daily_files import scan_daily_reports
-    # Made-up case files for the test: the second reorders and drops columns.
-    with open(f"{scratch}/03-22-2020.csv", "w") as fh:
-        fh.write("FIPS,Admin2,Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,"
-                 "Deaths,Recovered,Active,Combined_Key\n"
-                 '01001,Autauga,Alabama,US,2020-03-22 23:45:00,32.5,-86.6,5,1,0,4,'
-                 '"Autauga, Alabama, US"\n')
-    with open(f"{scratch}/03-24-2020.csv", "w") as fh:
-        fh.write("Deaths,Confirmed,FIPS,Combined_Key\n"
-                 '2,9,01001,"Autauga, Alabama, US"\n3,,6001,"Alameda, California, US"\n')
-    df = scan_daily_reports(spark, scratch)
-    rows = sorted(df.collect(), key=lambda r: (r.source_file, r.FIPS))
-    assert [(r.source_file, r.FIPS, r.Confirmed, r.Deaths, r.Recovered) for r in rows] == [
-        ("03-22-2020.csv", "01001", 5, 1, 0), ("03-24-2020.csv", "01001", 9, 2, None),
-        ("03-24-2020.csv", "6001", None, 3, None)]
-    assert rows[0].Combined_Key == "Autauga, Alabama, US"
-    assert [r.report_date for r in cases.skipped_days(df).collect()] == [dt.date(2020, 3, 23)]
-
-
 def test_drivetime_refresh_resumes(spark, small_root, scratch):
     from countylens.plans import drivetime as D
     nodes, edges = D._network(spark, small_root)

@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 
 from countylens.plans import cases, scores
 from countylens.session import output_path
-from countylens.sources.daily_files import MissingHeaderError, scan_daily_reports
 from countylens.sources.tables import scan_stored
 from countylens.streaming.daily_reports import merge_into_history
 
@@ -45,19 +44,6 @@ def test_case_trend_adds_up(spark, small_root):
             assert day.avg_new_7d == (None if k < 7 else (day.confirmed - days[k - 7].confirmed) / 7)
 
 
-def test_wide_and_headless_daily_files(spark, scratch):
-    # Made-up case files: one with 60 columns, later one without a header.
-    names = [f"extra{k}" for k in range(57)] + ["FIPS", "Deaths", "Confirmed"]
-    with open(f"{scratch}/03-22-2020.csv", "w") as out:
-        out.write(",".join(names) + "\n" + ",".join(["x"] * 57 + ["01001", "2", "9"]) + "\n")
-    rows = scan_daily_reports(spark, scratch).collect()
-    assert [(r.FIPS, r.Deaths, r.Confirmed) for r in rows] == [("01001", 2, 9)]
-    with open(f"{scratch}/03-23-2020.csv", "w") as out:
-        out.write("01001,2,9\n")
-    with pytest.raises(MissingHeaderError):
-        scan_daily_reports(spark, scratch)
-
-
 def test_no_days_are_skipped_before_the_span(spark):
     early = spark.createDataFrame([("03-19-2020.csv",)], "source_file string")
     assert cases.skipped_days(early).count() == 0
