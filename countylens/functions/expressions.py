@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,11 +96,6 @@ def release_date_from_path(c) -> Column:
     return F.try_to_date(F.nullif(token, F.lit("")), "yyyy_MM_dd")
 
 
-def dated_label(prefix: str, d, fmt: str = "MM_dd_yyyy") -> Column:
-    """``<prefix>_<date>`` with the date formatted by ``fmt``; null date gives null."""
-    return F.concat(F.lit(prefix + "_"), F.date_format(col(d), fmt))
-
-
 def usable_coordinates(lon, lat) -> Column:
     """True when both coordinates are known and neither rounds to 0 at whole degrees.
 
@@ -110,10 +106,6 @@ def usable_coordinates(lon, lat) -> Column:
             & (F.rint(x) != 0) & (F.rint(y) != 0))
 
 
-def nan_to_null(c) -> Column:
-    return F.nanvl(col(c), F.lit(None).cast("double"))
-
-
 def all_or_null(agg: Column, c) -> Column:
     """Null guard for aggregates: the aggregate only if no input in the group is null."""
     return F.when(F.count(col(c)) == F.count(F.lit(1)), agg)
@@ -139,14 +131,9 @@ def clean_name(name: str) -> str:
 
 
 def clean_names(names: list[str]) -> list[str]:
-    """Snake-case names and make them unique by suffixing repeats ``_2``, ``_3``..."""
-    out, seen = [], {}
-    for n in names:
-        c = clean_name(n)
-        if c in seen:
-            seen[c] += 1
-            c = f"{c}_{seen[c]}"
-        else:
-            seen[c] = 1
-        out.append(c)
+    """Snake-case names, made unique by the first free suffix from ``_2`` on."""
+    out = []
+    for name in map(clean_name, names):
+        free = (f"{name}_{k}" for k in count(2))
+        out.append(name if name not in out else next(n for n in free if n not in out))
     return out

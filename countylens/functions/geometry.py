@@ -96,14 +96,6 @@ def edges_contain_sql(edges: str, px: str, py: str) -> str:
     return f"(({shell_on} OR {shell_odd}) AND NOT {in_hole})"
 
 
-def polygon_contains(poly: str, px: str, py: str) -> Column:
-    return F.expr(polygon_contains_sql(poly, px, py))
-
-
-def area_contains(area: str, px: str, py: str) -> Column:
-    return F.expr(area_contains_sql(area, px, py))
-
-
 def _orient(ax, ay, bx, by, cx, cy) -> str:
     return f"signum((({bx}) - ({ax})) * (({cy}) - ({ay})) - (({by}) - ({ay})) * (({cx}) - ({ax})))"
 
@@ -162,10 +154,6 @@ def polygons_nest_sql(a: str, b: str) -> str:
     return f"({a_in_b} OR {b_in_a})"
 
 
-def polygons_meet(a: str, b: str) -> Column:
-    return F.expr(polygons_meet_sql(a, b))
-
-
 def bbox_columns(poly: str) -> dict[str, Column]:
     """Bounding box of a polygon (its shell) as four columns."""
     shell = f"{poly}[0]"
@@ -181,17 +169,6 @@ def point(x: str, y: str) -> Column:
     return F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
 
 
-def square(cx, cy, size: float) -> Column:
-    """Polygon (one closed ring) of the grid cell ``(cx, cy)`` of side ``size``."""
-    x0 = F.col(cx) * F.lit(size) if isinstance(cx, str) else cx * F.lit(size)
-    y0 = F.col(cy) * F.lit(size) if isinstance(cy, str) else cy * F.lit(size)
-    x1, y1 = x0 + F.lit(size), y0 + F.lit(size)
-
-    def pt(x, y):
-        return F.struct(x.alias("x"), y.alias("y"))
-    return F.array(F.array(pt(x0, y0), pt(x1, y0), pt(x1, y1), pt(x0, y1), pt(x0, y0)))
-
-
 def _mercator_to_degrees(p) -> Column:
     r = F.lit(MERCATOR_RADIUS)
     lon = p["x"] / r * F.lit(180.0 / math.pi)

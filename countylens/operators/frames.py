@@ -55,11 +55,6 @@ def filter_categories(df: DataFrame, allowed: dict[str, Iterable]) -> DataFrame:
     return df.where(cond)
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with a value in every named column."""
-    return df.dropna(subset=list(cols))
-
-
 def fill_missing(df: DataFrame, cols: Sequence[str], value=0, sentinel=None) -> DataFrame:
     """Replace nulls by ``value``; with ``sentinel``, replace that value instead and keep nulls."""
     if sentinel is None:
@@ -85,12 +80,6 @@ def left_lookup(left: DataFrame, right: DataFrame, on: dict[str, str] | Sequence
     return left.join(r, cond, "left").drop(*tmp.values())
 
 
-def restrict_to_regions(regions: DataFrame, facts: DataFrame, on: str, required: str) -> DataFrame:
-    """Regions having a fact row whose ``required`` column is not null (inner join)."""
-    present = facts.where(F.col(required).isNotNull())
-    return regions.join(present, on, "inner")
-
-
 def append_rows(*dfs: DataFrame) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

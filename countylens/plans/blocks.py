@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countylens.operators import aggregates as A
-from countylens.sources.sinks import check_primary_key, key_violations, write_layer
+from countylens.session import output_path
+from countylens.sources.sinks import key_violations, publish_table
 from countylens.sources.tables import scan_table
 
 COUNTY_KEY = "geoid_co"
+# Catalog name of the published county rollup.
+ROLLUP_TABLE = "county_block_rollup"
 YEARS = list(range(2010, 2019))
 
 # Yearly measures: housing units, population and households.
@@ -354,10 +357,8 @@ def block_key_check(spark: SparkSession, root: str) -> DataFrame:
     return block_key_report(_blocks(spark, root))
 
 
-def publish_county_rollup(spark: SparkSession, root: str, target: str,
-                          table: str | None = None) -> DataFrame:
-    """Compute the county rollup, check its key and replace the target table."""
-    out = county_block_rollup(spark, root)
-    check_primary_key(out, [COUNTY_KEY])
-    write_layer(out, target, table=table)
-    return spark.read.parquet(target)
+def publish_county_rollup(spark: SparkSession, root: str, name: str = ROLLUP_TABLE,
+                          folder: str | None = None) -> DataFrame:
+    """Compute the county rollup once, check its key and replace the published table."""
+    return publish_table(county_block_rollup(spark, root), name, folder or output_path(spark, root, name),
+                         keys=[COUNTY_KEY])

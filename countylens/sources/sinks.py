@@ -6,6 +6,8 @@ cluster and each file is committed by Spark's output committer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +58,22 @@ def write_layer(df: DataFrame, path: str, keys: list[str] | None = None,
         spark.catalog.createTable(table, path, "parquet")
 
 
-def create_table_as(df: DataFrame, name: str, keys: list[str] | None = None) -> None:
-    """Drop catalog table ``name`` if present, then create it from ``df``."""
+def publish_table(df: DataFrame, name: str, folder: str, keys: list[str] | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` in one step, and return it.
+
+    Each version is written to a folder of its own under ``folder``. Only when it
+    is complete and its ``keys`` are unique and not null does the catalog point
+    to it, so readers always see a whole table, and a job that stops early
+    leaves the old one in place. Earlier versions stay in their folders; queries
+    that began with them can finish.
+    """
+    spark = df.sparkSession
+    version = f"{folder}/version={uuid.uuid4().hex}"
+    df.write.parquet(version)
     if keys:
-        check_primary_key(df, keys)
-    df.write.mode("overwrite").saveAsTable(name)
+        check_primary_key(spark.read.parquet(version), keys)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{version}`")
+    return spark.table(name)
 
 
 def write_day_partitions(df: DataFrame, path: str, date_col: str) -> None:

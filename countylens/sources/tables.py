@@ -56,13 +56,6 @@ def scan_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def scan_sql(spark: SparkSession, root: str, tables: list[str], query: str) -> DataFrame:
-    """Register ``tables`` as temporary views and run ``query`` over them."""
-    for name in tables:
-        scan_table(spark, root, name).createOrReplaceTempView(name)
-    return spark.sql(query)
-
-
 # Columns each job reads from the county tables.
 COUNTY_COLUMNS = ["geoid", "geoid_st", "name", "namelsad", "st_stusps", "lat", "lon",
                   "land_sqmi", "geom"]
