@@ -46,6 +46,13 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "promoted", "related", "share", "sharing", "sidebar", "social", "sponsor",
                "sponsored", "subscribe", "toolbar", "widget"}
 
+# Words that may stand beside those in a name and leave its meaning: site-footer, left-sidebar, ad-slot.
+PLACE_WORDS = {"area", "bar", "bottom", "box", "container", "content", "footer", "form", "global", "header", "inner",
+               "item", "left", "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary",
+               "section", "site", "slot", "top", "unit", "user", "wrap", "wrapper"}
+# Elements that hold the article itself. Their names describe the page, as in <body class="sidebar">.
+HOLDERS = {"html", "body", "main", "article"}
+
 
 class Block(NamedTuple):
     """A run of text between block borders: its text and the paths of its containers."""
@@ -60,6 +67,15 @@ def _path(parent: str, tag: str, names: list[str]) -> str:
     return f"{parent}/{'.'.join([tag, *plain])}"
 
 
+def is_aside(name: str) -> bool:
+    """Whether a class, id or role names something beside the article.
+
+    The whole name must say so: ``has-sidebar`` or ``social-history`` do not.
+    """
+    words = set(re.split(r"[-_]+", name)) - {""}
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | PLACE_WORDS
+
+
 def text_blocks(html: str) -> Iterator[Block]:
     """The blocks of a page outside menus, notices, adverts, comments and the like, in order."""
     # Open elements: tag, path of the container, whether inside something aside.
@@ -117,8 +133,8 @@ def text_blocks(html: str) -> Iterator[Block]:
                     break
         _, parent, aside = open_[-1]
         names = [n for m in NAMES.findall(found[3]) for n in "".join(m).lower().split()]
-        aside = aside or tag in ASIDE or tag == "header" and "article" not in parent or any(
-            not ASIDE_NAMES.isdisjoint(re.split(r"[-_]+", name)) for name in names)
+        aside = aside or tag in ASIDE or tag == "header" and "article" not in parent or (
+            tag not in HOLDERS and any(map(is_aside, names)))
         path = _path(parent, tag, names) if tag in BLOCKS and tag != "p" else parent
         if not found[3].rstrip().endswith("/") or tag in BLOCKS:
             open_.append((tag, path, aside))

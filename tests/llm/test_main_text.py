@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from countylens.llm import main_text
@@ -22,6 +23,16 @@ def test_page_without_its_surroundings():
     assert main_text.main_text(PAGE, "/not/there") == TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single has-sidebar'><p>{}</p><div class=sidebar>Links</div></body>",
+    "<body><div class='no-sidebar'><p>{}</p></div><div class='left-sidebar'>Links</div></body>",
+    "<body><article class='post comments-open'><p>{}</p></article><div id=site-footer>Links</div></body>",
+    "<body><div class='social-history'><p>{}</p></div><div class='ad_slot'>Links</div></body>",
+    "<html id=nav class=menu><body class=sidebar><main role=banner><p>{}</p></main></body></html>"])
+def test_names_that_only_mention_surroundings_hide_nothing(page):
+    assert main_text.main_text(page.format("The article.")) == "The article."
+
+
 def test_host_agrees_on_the_container(spark):
     # One page of the host has little text in its article and more in a plain box beside it.
     box = "<body><div class='story9'><p>{}</p></div><div class='box'><p>{}</p></div></body>"
