@@ -50,6 +50,8 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
 PLACE_WORDS = {"area", "bar", "bottom", "box", "container", "content", "footer", "form", "global", "header", "inner",
                "item", "left", "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary",
                "section", "site", "slot", "top", "unit", "user", "wrap", "wrapper"}
+# Shares that the pages of one host are dealt out in.
+HOST_SHARES = 256
 # Elements that hold the article itself. Their names describe the page, as in <body class="sidebar">.
 HOLDERS = {"html", "body", "main", "article"}
 
@@ -204,11 +206,14 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     empty text; a page without the elected container uses its own best one.
     Repeated rows and other columns are kept.
     """
-    own = pages.withColumn("_host", host_and_path(F.col("url"))[0])
-    elected = elect_paths(pages).select(F.col("host").alias("_host"), F.col("elected").alias("_elected"))
-    return (own.join(elected, "_host", "left")
+    # A host may hold a third of all pages, so they are dealt out in shares that each get the elected path.
+    share = F.pmod(F.xxhash64("url", "html"), F.lit(HOST_SHARES)).cast("int")
+    own = pages.withColumns({"_host": host_and_path(F.col("url"))[0], "_share": share})
+    elected = elect_paths(pages).select(F.col("host").alias("_host"), F.col("elected").alias("_elected"),
+                                        F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("_share"))
+    return (own.join(elected, ["_host", "_share"], "left")
             .withColumn("main_text", extract(F.col("html"), F.col("_elected")))
-            .drop("_host", "_elected"))
+            .drop("_host", "_share", "_elected"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -258,6 +258,7 @@ def page_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFr
     The earliest page is the one with the smallest page_id. Payloads below
     ``min_bytes`` are always written in full. Null html is an empty payload.
     Exact repeats of a row are all responses, or all revisits of the same page.
+    A page without an id is always a response, and its record names no page.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -270,7 +271,7 @@ def page_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFr
     again = F.col("first").isNotNull()
     return pages.join(revisits, ["page_id", "digest"], "left").select(
         F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.format_string("<urn:page:%s>", F.col("page_id").cast("string")).alias("record_id"),
+        F.format_string("<urn:page:%s>", F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
         F.col("url").alias("target_uri"),
         F.when(again, F.format_string("<urn:page:%s>", F.col("first").cast("string"))).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
@@ -287,7 +288,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))
 
     def page(column: str):
-        return F.regexp_extract(column, "^<urn:page:(.*)>$", 1).cast(pages.schema["page_id"].dataType)
+        return F.nullif(F.regexp_extract(column, "^<urn:page:(.*)>$", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
 
     digest = F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1))
     return records.select(

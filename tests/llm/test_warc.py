@@ -70,3 +70,13 @@ def test_no_pages(spark, scratch):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     warc.page_records(none).write.format("warc").mode("append").save(f"{scratch}/none")
     assert spark.read.format("warc").load(f"{scratch}/none").count() == 0
+
+
+def test_a_page_without_an_id_is_archived(spark, scratch):
+    # Made-up pages, two of them without an id.
+    pages = spark.createDataFrame([(None, "http://a.org/1", LONG), (2, "http://a.org/2", LONG), (None, None, None)],
+                                  "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    rows = warc.archived_pages(spark, scratch).collect()
+    assert sorted((str(r.page_id), r.record_type, r.refers_to) for r in rows) == [
+        ("2", "response", None), ("None", "response", None), ("None", "response", None)]
