@@ -288,7 +288,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     records = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))
 
     def page(column: str):
-        return F.nullif(F.regexp_extract(column, "^<urn:page:(.*)>$", 1), F.lit("")).cast(pages.schema["page_id"].dataType)
+        found = F.nullif(F.regexp_extract(column, "^<urn:page:(.*)>$", 1), F.lit(""))
+        return found.cast(pages.schema["page_id"].dataType)
 
     digest = F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1))
     return records.select(
