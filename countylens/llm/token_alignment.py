@@ -46,6 +46,7 @@ BATCH_BYTES = 1 << 18
 KEPT_BYTES = 1 << 26
 UNIT_BYTES = 300
 BLOCK_BYTES = 1 << 23
+BLOCKS_PER_FILE = 4  # a block takes about as many bytes as its texts
 WIDE_GROUP = 1 << 12
 
 TEXTS = "doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -473,7 +474,7 @@ def rate_links(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     A block of texts asks once for each distinct pair, so frequent pairs cost
     one row for each block and no table of pairs has to fit into a worker.
     """
-    blocks = materialize(aligned_blocks(docs, path_a, path_b, digest=True), "aligned-texts")
+    blocks = materialize(aligned_blocks(docs, path_a, path_b, digest=True), "aligned-texts", BLOCKS_PER_FILE)
     asked = count_pairs(blocks)
     # An id has at most 65,536 partners.
     partners = Window.partitionBy(F.shiftright("pair", 16))

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.errors import AnalysisException
 
+from pyspark.sql import functions as F
+
 from countylens.plans import cases, scores
-from countylens.session import output_path
+from countylens.session import materialize, output_path
 from countylens.sources.tables import scan_stored
 from countylens.streaming.daily_reports import merge_into_history
 
@@ -59,3 +61,9 @@ def test_a_differing_history_is_an_error_and_stays(spark, scratch):
     with pytest.raises(AnalysisException):
         merge_into_history(batch, spark.createDataFrame([("01003",)], "geoid string"), target)
     assert spark.read.parquet(target).count() == 1
+
+
+def test_large_rows_are_stored_few_to_a_file(spark):
+    stored = materialize(spark.range(0, 10, 1, 1), "large-rows", rows_per_file=4)
+    files = stored.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [2, 4, 4]
