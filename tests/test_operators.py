@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, St
 from countylens.functions import expressions as X
 from countylens.operators import aggregates as A
 from countylens.operators.ranking import Rank, percentile_scores, rescale_scores
-from countylens.operators.routing import shortest_times, snap_to_nodes
+from countylens.operators.routing import each_node, nearby_times, shortest_times, snap_to_nodes
 from countylens.operators.spatial import join_meeting_areas, join_points_in_areas
 from countylens.plans import blocks, cases, health
 from countylens.sources.sinks import KeyViolationError, check_primary_key, key_violations
@@ -231,6 +231,27 @@ def _dijkstra(edges, start, limit):
     return dist
 
 
+def test_nearby_times_match_brute_force(spark, monkeypatch):
+    """Starts in several areas and tasks, one without a place, one with two nodes that lie in different areas."""
+    import random
+
+    from countylens.operators import routing
+    monkeypatch.setattr(routing, "STARTS_PER_TASK", 2)
+    monkeypatch.setattr(routing, "BATCH_NODES", 10)
+    rng = random.Random(3)
+    edges = [(rng.randrange(40), rng.randrange(40), rng.choice([None, 0.0, 0.1, 0.7, 2.9, 4.4])) for _ in range(150)]
+    nodes = spark.createDataFrame([(k, k % 7 / 5, k % 5 / 5) for k in range(39)], "node_id long, lon double, lat double")
+    seeds = [(f"s{k}", k) for k in range(0, 40, 3)] + [("two", 1), ("two", 38)]
+    times = nearby_times(spark.createDataFrame(seeds, "start string, node_id long"), nodes,
+                         spark.createDataFrame(edges, "src long, dst long, minutes double"), 6.5)
+    assert times.count() == len({start for start, _ in seeds})
+    want = {}
+    for start, node in seeds:
+        for reached, minutes in _dijkstra(edges, node, 6.5).items():
+            want[start, reached] = min(minutes, want.get((start, reached), minutes))
+    assert {(r.start, r.node_id): r.minutes for r in each_node(times, "start").collect()} == want
+
+
 @pytest.mark.parametrize("hops", [1, 3])
 def test_shortest_times_match_brute_force(spark, hops):
     import random
