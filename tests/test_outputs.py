@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
-
 from pyspark.sql import functions as F
 
 from countylens.plans import cases, scores
