@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from countylens.llm.text_arrays import Slice, kept, slices
 from countylens.session import materialize, table_path
 
-MAX_TRUSTED = 20_000
 HELD_BACK = 5
 QUANTILE = 0.995
 SLACK = 1.1
@@ -180,13 +179,13 @@ def perplexity(text: Column, model: Broadcast) -> Column:
     return score(text)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED,
-                  quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
+                  slack: float = SLACK) -> DataFrame:
     """Add ``perplexity``, its ``threshold`` and whether the document is ``accepted``.
 
-    Trusted text is the documents that ``labels`` gives quality 1 and, where it
-    has a column ``toxic``, doesn't call toxic: at most ``max_trusted`` of them, chosen by a hash of their ids. Every fifth of these
-    stays out of the model and sets the thresholds: for each language, the
+    Trusted text is all documents that ``labels`` gives quality 1 and, where it
+    has a column ``toxic``, doesn't call toxic. Every fifth of these stays out
+    of the model and sets the thresholds: for each language, the
     given quantile of their perplexity times ``slack``. Languages without
     trusted text, null among them, take the quantile of all. Null and empty
     texts are rejected. Without trusted text nothing else is. Other columns and
@@ -197,8 +196,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRU
         # Labels may repeat an id; one that calls it toxic is enough.
         labels = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
         good &= F.coalesce("toxic", F.lit(0)) == 0
-    chosen = (labels.where(good & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
+    chosen = labels.where(good & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    # Sending the ids of all labelled documents is far cheaper than shuffling the texts.
     trusted = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("held back")), F.lit(HELD_BACK)) == 0
     model = docs.sparkSession.sparkContext.broadcast(train(trusted.where(~held_back)))

@@ -82,3 +82,13 @@ def test_toxic_text_is_not_trusted(spark):
     rows = quality_model.judge_quality(documents(spark, texts), labels).collect()
     assert not any(r.accepted for r in rows if r.doc_id >= 40)
     assert np.mean([r.accepted for r in rows if r.doc_id < 40]) > 0.9
+
+
+def test_all_trusted_text_is_learned_from(spark, monkeypatch):
+    learned = []
+    train = quality_model.train
+    monkeypatch.setattr(quality_model, "train", lambda texts: learned.append(texts.count()) or train(texts))
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'en' AS lang", "'sea' AS text")
+    quality_model.judge_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    # Every fifth text is held back for the thresholds.
+    assert 23_500 < learned[0] < 24_500
