@@ -8,6 +8,7 @@ skipped, a sum over no qualifying value is null and a count over none is 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -86,14 +87,17 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], columns: dict[str, str])
 
 def approx_distinct_counts(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
                            rsd: float = 0.01) -> DataFrame:
-    """Distinct counts per key from HyperLogLog++ sketches (relative error ``rsd``).
+    """Distinct counts per key from HyperLogLog sketches (relative error ``rsd``).
 
-    A plain aggregate: each task keeps one fixed-size sketch per key and
-    column, so no value is shuffled. Small counts are exact in practice
-    because the sketch starts out sparse.
+    No value is shuffled, only sketches. A sketch of few values is as small as
+    these and exact, and tasks with many keys sort them and keep the sketches
+    of one at a time. So memory doesn't grow with the number of keys.
     """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    # Sketches leave out empty text; with a mark before it, it counts like any other value.
     return df.groupBy(*keys).agg(*[
-        F.approx_count_distinct(F.col(c), rsd).alias(o) for o, c in columns.items()])
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), bits)),
+                   F.lit(0)).cast("long").alias(o) for o, c in columns.items()])
 
 
 def peak_by_group(df: DataFrame, keys: Sequence[str], date_col: str,

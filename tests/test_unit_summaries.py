@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from countylens.operators.aggregates import approx_distinct_counts
 from countylens.plans import blocks as B
 from countylens.plans.unit_summaries import COUNTS, add_blocks, region_units
 from countylens.sources.sinks import KeyViolationError, publish_table
@@ -53,3 +54,18 @@ def test_a_failed_job_leaves_the_published_table(spark, scratch):
 def test_county_rollup_is_published(spark, small_root, scratch):
     published = B.publish_county_rollup(spark, small_root, "made_up_rollup", scratch)
     assert len(published.columns) == 261 and published.count() == spark.table("made_up_rollup").count() > 0
+
+
+def test_estimates_count_empty_text_and_no_value(spark):
+    rows = [("x", "", None), ("x", None, None), ("y", "a", None), ("y", "b", 7), ("y", "b", 7)]
+    found = approx_distinct_counts(spark.createDataFrame(rows, "k string, a string, b long"), ["k"],
+                                   {"n_a": "a", "n_b": "b"}).collect()
+    assert {(r.k, r.n_a, r.n_b) for r in found} == {("x", 1, 0), ("y", 2, 1)}
+
+
+def test_estimates_of_many_keys_hold_few_sketches(spark):
+    """Tasks that hold a full-size sketch for each key and column need hundreds of megabytes here."""
+    many = spark.range(20_000).selectExpr("id AS k", *[f"id + {n} AS c{n}" for n in range(9)])
+    found = approx_distinct_counts(many, ["k"], {f"n{n}": f"c{n}" for n in range(9)})
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where(" AND ".join(f"n{n} = 1" for n in range(9))).count() == 20_000
