@@ -9,9 +9,11 @@ each group without each of its parts, so linked sets share a signature.
 
 Equal sets are one node. Among the nodes that share a signature, the most
 central one is compared with all others first; after that, only nodes that are
-not yet connected can matter. A small sketch of each set rules out most of the
-others, and one that grows with the set nearly all the rest, so that few texts
-are moved. Every link is confirmed on the texts themselves.
+not yet connected can matter. These meet once for each central node they have in
+common, since similar sets may share a hundred signatures but few central nodes.
+A small sketch of each set rules out most of the others, and one that grows with
+the set nearly all the rest, so that few texts are moved. Every link is confirmed
+on the texts themselves.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from countylens.llm.text_arrays import NOT_SPACE, mix, shingles, slices, words
 from countylens.session import materialize, table_path
 
 BAND = 1.5
-SKETCH = [f"sketch{k}" for k in range(8)]
-SKETCHED = 8  # a sketch takes in at most about 2**8 elements
+SKETCH = [f"sketch{k}" for k in range(16)]
+SKETCHED = 7  # linked sets differ in at most about 2**7 of the elements in their sketches
 MEMBERS_PER_TASK = 1000
 
 
@@ -127,20 +129,20 @@ def folded(outline: np.ndarray, size: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray, level: int) -> np.ndarray:
-    """512 parity bits, as 8 integers, of those elements whose hash begins with ``level`` zeros.
+    """1024 parity bits, as 16 integers, of those elements whose hash begins with ``level`` zeros.
 
     The first half has the elements of the next level, so it can be compared
     with both halves, laid over each other, of a sketch of that level.
     """
     hashes = mix(elements)
     half = hashes >> np.uint64(63 - level)
-    places = ((half << np.uint64(8)) + (hashes & np.uint64(255)))[half < 2]
-    odd = np.bincount(places.astype(np.int64), minlength=512) & 1
+    places = ((half << np.uint64(9)) + (hashes & np.uint64(511)))[half < 2]
+    odd = np.bincount(places.astype(np.int64), minlength=1024) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def describe_sets(text: Column, like: Likeness) -> Column:
-    """Struct of each text's set: its node, size, sketch of 512 bits with its level, and outline.
+    """Struct of each text's set: its node, size, sketch of 1024 bits with its level, and outline.
 
     Texts without words have a null node.
     """
@@ -151,7 +153,7 @@ def describe_sets(text: Column, like: Likeness) -> Column:
         for column in columns:
             rows, outlines = np.zeros((len(column), len(fields)), np.int64), []
             for k, elements in enumerate(shingle_sets(column, like.words)):
-                level = max(0, len(elements).bit_length() - SKETCHED)
+                level = max(0, like.most_different(2 * len(elements)).bit_length() - SKETCHED)
                 rows[k] = [set_node(elements), len(elements), level, *sketch(elements, level)]
                 outlines.append(parity_bits(elements).tobytes())
             arrays = [pa.array(rows[:, k], mask=rows[:, 1] == 0 if not k else None) for k in range(len(fields))]
@@ -222,15 +224,17 @@ def sketch_allows(like: Likeness, other: str) -> Column:
         return sum((F.bit_count(a.bitwiseXOR(b)) for a, b in pairs), F.lit(0))
 
     def laid_over(halves: list[Column]) -> list[Column]:
-        return [a.bitwiseXOR(b) for a, b in zip(halves[:4], halves[4:])]
+        return [a.bitwiseXOR(b) for a, b in zip(halves[:8], halves[8:])]
 
     differing = (F.when(level == other_level, bits(zip(mine, others)))
-                 .when(level + 1 == other_level, bits(zip(mine[:4], laid_over(others))))
-                 .when(level == other_level + 1, bits(zip(laid_over(mine), others[:4])))
+                 .when(level + 1 == other_level, bits(zip(mine[:8], laid_over(others))))
+                 .when(level == other_level + 1, bits(zip(laid_over(mine), others[:8])))
                  .otherwise(0))
     most = (size + other_size) * ((like.of - like.least) / (like.of + like.least))
     expected = most / F.pow(F.lit(2.0), F.greatest(level, other_level))
-    limit = F.when(F.greatest(level, other_level) == 0, most + 0.001).otherwise(expected + 8 * F.sqrt(expected) + 12)
+    # Hoeffding's bound is the lower one where much of a set is sampled.
+    above = F.least(8 * F.sqrt(expected) + 12, F.sqrt(14 * most) + 1)
+    limit = F.when(F.greatest(level, other_level) == 0, most + 0.001).otherwise(expected + above)
     return ((F.least(size, other_size) * like.of >= F.greatest(size, other_size) * like.least)
             & (differing <= limit))
 
@@ -316,11 +320,11 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     # The node that shares most signatures is the likeliest to be linked with the others.
     central = (members.join(degrees, "node").groupBy("signature")
                .agg(F.max(F.struct("degree", "node")).alias("best")).select("signature", F.col("best.node").alias("other")))
-    stars = members.join(central, "signature").where("node <> other").select("node", "other").distinct()
-    links = _confirmed(near(stars), known, like)
+    stars = materialize(members.join(central, "signature").select("node", "other").distinct(), "stars")
+    links = _confirmed(near(stars.where("node <> other")), known, like)
     roots = connected_components(links)
 
-    links = links.union(_confirmed(_unconnected(members, roots, known.select(*facts), like), known, like))
+    links = links.union(_confirmed(_unconnected(stars, roots, known.select(*facts), like), known, like))
     roots = connected_components(links)
     placed = sets.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
@@ -329,23 +333,26 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _unconnected(members: DataFrame, roots: DataFrame, facts: DataFrame, like: Likeness) -> DataFrame:
-    """Pairs that share a signature, are not connected yet and may be linked by their sketches.
+def _unconnected(stars: DataFrame, roots: DataFrame, facts: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs that share a central node, are not connected yet and may be linked by their sketches.
 
-    The nodes of a large signature are dealt out to several tasks, each of
-    which meets all of the others.
+    ``stars`` has each node with the central node (``other``) of each of its
+    signatures, so nodes that share a signature share a central node. The nodes
+    of a large star are dealt out to several tasks, each of which meets all of
+    the others.
     """
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_ = (placed.groupBy("signature").agg(F.count("*").alias("size"), F.min("root").alias("low"),
-                                             F.max("root").alias("high"))
-             .where("low < high").select("signature", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int").alias("shares")))
-    rows = placed.join(open_, "signature").join(facts, "node")
+    placed = stars.withColumnRenamed("other", "centre").join(roots, "node", "left").withColumn(
+        "root", F.coalesce("root", "node"))
+    open_ = (placed.groupBy("centre").agg(F.count("*").alias("size"), F.min("root").alias("low"),
+                                          F.max("root").alias("high"))
+             .where("low < high").select("centre", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int").alias("shares")))
+    rows = placed.join(open_, "centre").join(facts, "node")
     columns = ["node", "root", "n_shingles", "level", *SKETCH]
-    left = rows.select("signature", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), *columns)
-    right = rows.select("signature", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+    left = rows.select("centre", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), *columns)
+    right = rows.select("centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
                         *[F.col(c).alias(f"other_{c}") for c in columns])
     apart = (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
-    return (left.join(right, ["signature", "share"]).where(apart & sketch_allows(like, "other_"))
+    return (left.join(right, ["centre", "share"]).where(apart & sketch_allows(like, "other_"))
             .select("node", F.col("other_node").alias("other")).distinct())
 
 

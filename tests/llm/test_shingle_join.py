@@ -130,3 +130,28 @@ def test_sketches_and_outlines_rule_out_no_linked_sets(spark):
     assert len(linked) >= 32
     assert linked <= {(r.doc_id, r.other) for r in found if r.sketch and r.outline}
     assert not [r for r in found if r.doc_id // 3 != r.other // 3 and r.sketch and r.outline]
+
+
+def test_sets_close_to_the_limit_meet_once_for_each_central_node(spark):
+    """Made-up copies of one text, and texts that share much with all of them but too little for a link."""
+    rng, like = random.Random(4), Likeness(3, 90, 100, 3)
+    words = [f"w{k}" for k in range(300)]
+
+    def edited(n):
+        copy = list(words)
+        for k in range(n):
+            copy[rng.randrange(300 // n * k, 300 // n * (k + 1))] = f"x{rng.randrange(10 ** 9)}"
+        return " ".join(copy)
+
+    texts = [edited(1) for _ in range(30)] + [edited(11) for _ in range(30)]
+    wanted, met = groups_by_brute_force(dict(enumerate(texts)), like), []
+    assert len({group for _, group in wanted.values()}) == 31
+    confirmed = shingle_join._confirmed
+    try:
+        shingle_join._confirmed = lambda pairs, *more: met.append(pairs.count()) or confirmed(pairs, *more)
+        rows = shingle_join.link_documents(documents(spark, texts), like).collect()
+    finally:
+        shingle_join._confirmed = confirmed
+    assert {r.doc_id: tuple(r[1:]) for r in rows} == wanted
+    # Pairs that differ too much are ruled out before their texts are moved.
+    assert met[1] < 30
