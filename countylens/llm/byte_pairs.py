@@ -30,10 +30,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 STABLE_BELOW = "԰"
 
 KEPT_WORDS = 400_000
-BYTES_PER_QUERY = 250_000
-TOKENS_PER_QUERY = 500_000
+BYTES_PER_QUERY = 80_000
+TOKENS_PER_QUERY = 150_000
 LONG_PIECE = 64
 TEXT_BYTES = 1 << 20
+ROWS_AT_A_TIME = 1000
 
 # Short pieces: contract the leftmost pair of the least rank of each word, one a step.
 # A token's place is one number: its word, then its first byte; a pair is one number too.
@@ -249,6 +250,13 @@ class WordEncoder:
             yield from (found.get(k, b"") for k in range(len(ids)))
 
 
+def short_columns(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in shorter columns, so that a task holds few texts with their ids and copies at a time."""
+    for column in columns:
+        for first in range(0, len(column), ROWS_AT_A_TIME):
+            yield column.slice(first, ROWS_AT_A_TIME)
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids of each whole text by the ranks in ``path``, without special tokens.
 
@@ -258,7 +266,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in short_columns(columns):
             yield pa.array(kept(WordEncoder, path).encode(column.to_pylist()), pa.binary())
 
     return run(text)
@@ -269,7 +277,7 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in short_columns(columns):
             yield pa.array(kept(WordEncoder, path).decode(column.to_pylist()), pa.binary())
 
     return run(ids)
@@ -283,7 +291,7 @@ def encode_and_decode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("token_ids binary, decoded binary")
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
+        for column in short_columns(columns):
             ids = list(kept(WordEncoder, path).encode(column.to_pylist()))
             yield pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()), pa.array(kept(WordEncoder, path).decode(ids), pa.binary())],

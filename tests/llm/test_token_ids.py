@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +68,10 @@ def test_empty_tables(spark):
     none = documents(spark, [])
     assert none.select(byte_pairs.encode(F.col("text"), RANKS)).count() == 0
     assert none.select(token_counts.count_tokens(F.col("text"), VOCABULARY)).count() == 0
+
+
+def test_long_columns_are_encoded_in_short_ones():
+    column = pa.array([str(k) for k in range(2500)])
+    parts = list(byte_pairs.short_columns([column, column[:0]]))
+    assert max(map(len, parts)) <= byte_pairs.ROWS_AT_A_TIME < len(column)
+    assert pa.chunked_array(parts).to_pylist() == column.to_pylist()
