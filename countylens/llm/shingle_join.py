@@ -5,7 +5,9 @@ size whose Jaccard similarity reaches the threshold differ in at most k
 elements. The domain of shingles is cut by hash into more than k / 2 groups, so
 some group holds at most one differing element; each group is cut into parts,
 and all its parts but one then agree. A set's signatures are the contents of
-each group without each of its parts, so linked sets share a signature.
+each group without each of its parts, so linked sets share a signature. With some
+groups to spare they share several, and each set can do without those that most
+others have too, such as the ones made of common phrases.
 
 Equal sets are one node. Among the nodes that share a signature, the most
 central one is compared with all others first; after that, only nodes that are
@@ -24,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countylens.llm.components import connected_components
@@ -51,11 +53,14 @@ class Likeness(NamedTuple):
 
 
 class Band(NamedTuple):
-    """Signatures for sets of one range of sizes."""
+    """Signatures for sets of one range of sizes.
+
+    A set has at least ``shared`` of them in common with each set it is linked with.
+    """
 
     number: int
     groups: int
-    spare: int
+    shared: int
 
 
 def bands(size: int, like: Likeness) -> Iterator[Band]:
@@ -72,14 +77,24 @@ def bands(size: int, like: Likeness) -> Iterator[Band]:
                 # sets also share one that has elements, unless a set has many empty ones.
                 filled = low * like.least / like.of / groups * (like.parts - 1) / like.parts
                 empty = groups * like.parts * exp(-filled)
-                spare = min(groups, int(empty + 3 * sqrt(empty)) + 1)
-                yield Band(number, groups + spare, spare)
+                groups += min(groups, int(empty + 3 * sqrt(empty)) + 1)
+                # The first differing element of a group leaves one of its signatures, the second none.
+                differing = like.most_different(size + min(high, largest))
+                once = min(differing, groups)
+                yield Band(number, groups, groups * like.parts - once * (like.parts - 1) - (differing - once))
         number, low = number + 1, high + 1
 
 
-def signatures(elements: np.ndarray, like: Likeness) -> np.ndarray:
-    """Signatures of one set; sets that are linked but not equal have one in common."""
-    out = [elements[:0]]
+class BandSignatures(NamedTuple):
+    """A set's signatures in one band, of which any ``spare`` that most sets have can be left out."""
+
+    found: np.ndarray
+    band: int
+    spare: int
+
+
+def signatures_by_band(elements: np.ndarray, like: Likeness) -> Iterator[BandSignatures]:
+    """Signatures of one set for each band it belongs to."""
     hashes = mix(elements)
     for band in bands(len(elements), like) if len(elements) else ():
         cells = band.groups * like.parts
@@ -91,11 +106,17 @@ def signatures(elements: np.ndarray, like: Likeness) -> np.ndarray:
         left = counts.sum(1, keepdims=True) - counts
         place = np.arange(cells, dtype=np.uint64).reshape(sums.shape) + np.uint64(band.number << 40)
         found = mix(mix(place) + sums.sum(1, keepdims=True, dtype=np.uint64) - sums)
+        # Those without elements are left out first, as any set may have them.
         keep = left > 0
-        if (~keep).any(1).sum() > band.spare:
+        spare = band.shared - 1 - int((~keep).sum())
+        if spare < 0:
             keep[:] = True
-        out.append(found[keep])
-    return np.concatenate(out)
+        yield BandSignatures(found[keep], band.number, max(spare, 0))
+
+
+def signatures(elements: np.ndarray, like: Likeness) -> np.ndarray:
+    """All signatures of one set; sets that are linked but not equal have one in common."""
+    return np.concatenate([elements[:0], *[part.found for part in signatures_by_band(elements, like)]])
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -163,24 +184,26 @@ def describe_sets(text: Column, like: Likeness) -> Column:
 
 
 def signature_rows(docs: DataFrame, like: Likeness) -> DataFrame:
-    """Rows (signature, node); a node that a task meets again is written once."""
+    """Rows (signature, node, band, spare); a node that a task meets again is written once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            found, nodes = [], []
+            parts, nodes = [], []
             for elements in shingle_sets(batch.column(0), like.words):
                 node = set_node(elements)
                 if node not in met:
                     met.add(node)
-                    found.append(signatures(elements, like).view(np.int64))
-                    nodes.append(node)
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(found)), pa.array(np.repeat(nodes, [len(f) for f in found]))],
-                    ["signature", "node"])
+                    for part in signatures_by_band(elements, like):
+                        parts.append(part)
+                        nodes.append((node, part.band, part.spare))
+            if parts:
+                found = np.concatenate([part.found for part in parts]).view(np.int64)
+                others = np.repeat(np.array(nodes, np.int64), [len(part.found) for part in parts], axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(found), *[pa.array(others[:, k]) for k in range(3)]],
+                                                 ["signature", "node", "band", "spare"])
 
-    return docs.select("text").mapInArrow(run, "signature long, node long")
+    return docs.select("text").mapInArrow(run, "signature long, node long, band long, spare long")
 
 
 def shared_signatures(rows: DataFrame) -> DataFrame:
@@ -192,7 +215,7 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last row of a batch waits for the next one, unless it is known to be shared.
-        last, written = np.zeros((0, 2), np.int64), False
+        last, written = np.zeros((0, len(names)), np.int64), False
         for batch in batches:
             rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns], 1)])
             rows = rows[np.r_[True, (rows[1:] != rows[:-1]).any(1)]]
@@ -202,10 +225,26 @@ def shared_signatures(rows: DataFrame) -> DataFrame:
                 keep[0] = False
             written = bool(keep[-1]) or written and len(rows) == 1
             last = rows[-1:]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[keep, k]) for k in (0, 1)], ["signature", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows[keep, k]) for k in range(len(names))], names)
 
+    names = rows.columns
     return (rows.repartition("signature").sortWithinPartitions("signature", "node")
-            .mapInArrow(run, "signature long, node long"))
+            .mapInArrow(run, ", ".join(f"{name} long" for name in names)))
+
+
+def telling_signatures(shared: DataFrame) -> DataFrame:
+    """Rows (signature, node) without the ``spare`` signatures of each node and band that most nodes have.
+
+    Linked sets have more signatures in common than either may leave out. Both
+    leave out the most frequent ones first, so the rarest that they share stays.
+    Texts that have only some common phrases in common no longer meet.
+    """
+    nodes = shared.groupBy("signature").agg(F.count("*").alias("nodes"))
+    place = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.desc("nodes"), "signature"))
+    left = materialize(shared.join(nodes, "signature").withColumn("place", place).where("place > spare")
+                       .select("signature", "node"), "signatures")
+    again = left.groupBy("signature").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    return left.join(again, "signature", "left_semi")
 
 
 def sketch_allows(like: Likeness, other: str) -> Column:
@@ -303,7 +342,8 @@ def link_documents(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sets = materialize(docs.select("doc_id", describe_sets(F.col("text"), like).alias("set"))
                        .select("doc_id", "set.*"), "shingle-sets")
-    members = materialize(shared_signatures(signature_rows(docs, like)), "signatures")
+    shared = materialize(shared_signatures(signature_rows(docs, like)), "signatures")
+    members = materialize(telling_signatures(shared), "signatures")
     degrees = members.groupBy("node").agg(F.count("*").alias("degree"))
 
     # One text for each node that shares a signature; the other documents are not needed again.
@@ -337,23 +377,28 @@ def _unconnected(stars: DataFrame, roots: DataFrame, facts: DataFrame, like: Lik
     """Pairs that share a central node, are not connected yet and may be linked by their sketches.
 
     ``stars`` has each node with the central node (``other``) of each of its
-    signatures, so nodes that share a signature share a central node. The nodes
-    of a large star are dealt out to several tasks, each of which meets all of
-    the others.
+    signatures, so nodes that share a signature share a central node. Most nodes
+    of a star are connected with its central one; of two unconnected nodes at
+    least one is not. Only these are compared with all nodes of the star, which
+    are dealt out to several tasks if they are many.
     """
     placed = stars.withColumnRenamed("other", "centre").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    open_ = (placed.groupBy("centre").agg(F.count("*").alias("size"), F.min("root").alias("low"),
-                                          F.max("root").alias("high"))
-             .where("low < high").select("centre", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int").alias("shares")))
+    open_ = (placed.groupBy("centre").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.max(F.when(F.col("node") == F.col("centre"), F.col("root"))).alias("home"))
+             .where("low < high")
+             .select("centre", "home", F.ceil(F.col("size") / MEMBERS_PER_TASK).cast("int").alias("shares")))
     rows = placed.join(open_, "centre").join(facts, "node")
     columns = ["node", "root", "n_shingles", "level", *SKETCH]
-    left = rows.select("centre", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), *columns)
-    right = rows.select("centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
-                        *[F.col(c).alias(f"other_{c}") for c in columns])
-    apart = (F.col("node") < F.col("other_node")) & (F.col("root") != F.col("other_root"))
+    left = rows.select("centre", "home", F.pmod(F.xxhash64("node"), "shares").cast("int").alias("share"), *columns)
+    right = rows.where("root <> home").select(
+        "centre", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"),
+        *[F.col(c).alias(f"other_{c}") for c in columns])
+    apart = ((F.col("root") != F.col("other_root"))
+             & ((F.col("root") == F.col("home")) | (F.col("node") < F.col("other_node"))))
     return (left.join(right, ["centre", "share"]).where(apart & sketch_allows(like, "other_"))
-            .select("node", F.col("other_node").alias("other")).distinct())
+            .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other"))
+            .distinct())
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -85,6 +85,10 @@ def test_linked_sets_share_a_signature():
                 b = np.concatenate([a[gone:], rng.integers(0, 1 << 63, new, dtype=np.uint64)])
                 if gone + new:
                     assert np.intersect1d(shingle_join.signatures(a, like), shingle_join.signatures(b, like)).size
+                    # One is left even if those they share are the most frequent ones of both.
+                    assert any(x.band == y.band and np.intersect1d(x.found, y.found).size > max(x.spare, y.spare)
+                               for x in shingle_join.signatures_by_band(a, like)
+                               for y in shingle_join.signatures_by_band(b, like))
 
 
 def test_shared_signatures_across_batches(spark):
@@ -155,3 +159,20 @@ def test_sets_close_to_the_limit_meet_once_for_each_central_node(spark):
     assert {r.doc_id: tuple(r[1:]) for r in rows} == wanted
     # Pairs that differ too much are ruled out before their texts are moved.
     assert met[1] < 30
+
+
+def test_texts_with_common_phrases_are_not_compared(spark):
+    """Made-up texts, each with many of the same phrases between words of its own, and one edited copy."""
+    rng, met = random.Random(5), []
+    phrases = [" ".join(f"p{k}x{j}" for j in range(6)) for k in range(40)]
+    texts = [" ".join(f"{phrase} " + " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(20))
+                      for phrase in rng.sample(phrases, 12)) for _ in range(150)]
+    texts.append(texts[7] + " more")
+    unconnected = shingle_join._unconnected
+    try:
+        shingle_join._unconnected = lambda stars, *more: met.append(stars.count()) or unconnected(stars, *more)
+        rows = shingle_join.link_documents(documents(spark, texts)).collect()
+    finally:
+        shingle_join._unconnected = unconnected
+    assert {r.doc_id: r.component_id for r in rows} == {k: k for k in range(150)} | {150: 7}
+    assert met[0] < 10
