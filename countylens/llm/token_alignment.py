@@ -41,11 +41,12 @@ RANGE_CHARS = 1 << 16
 # Texts hold up to 2**31 bytes, so this many joins of so many fragments suffice.
 FAN_IN, LEVELS = 32, 3
 
+ROWS_AT_A_TIME = 1000
 TEXT_BYTES = 1 << 20
 BATCH_BYTES = 1 << 18
 KEPT_BYTES = 1 << 26
 UNIT_BYTES = 300
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 BLOCKS_PER_FILE = 4  # a block takes about as many bytes as its texts
 WIDE_GROUP = 1 << 12
 
@@ -309,7 +310,7 @@ class Aligner:
                                     return_inverse=True)
             links = np.bincount(where, links_of[place] * np.repeat(times, size), len(keys)).astype(np.int64)
             cuts = np.searchsorted(keys, np.arange(len(part) + 1) << 32)
-            keys &= 0xFFFFFFFF
+            keys = keys.astype(np.uint32)
             sums = np.stack([np.bincount(owner, row[at], len(part)) for row in numbers[:5]], 1).astype(np.int64)
             begin = 0
             for k, (text, (same, *sizes)) in enumerate(zip(units, sums.tolist())):
@@ -324,6 +325,13 @@ def aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
+def free_memory() -> None:
+    """Give back what aligning has left in this Python worker, for tasks that only count."""
+    aligner.cache_clear()
+    id_names.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def hashed(found: Groups | None) -> Groups | None:
     """The groups with a SHA-256 in the place of their text."""
     return found and found._replace(text=hashlib.sha256(found.text.encode()).hexdigest())
@@ -339,11 +347,11 @@ def to_block(ids: list, found: list[Groups | None], id_type: pa.DataType) -> pa.
     kind = pa.struct([("doc_id", id_type), *((c, pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")),
                       ("groups", pa.string())])
     packed = (np.array([len(g.pairs) for g in found], np.uint32),
-              np.concatenate([g.pairs for g in found]).astype(np.uint32),
+              np.concatenate([g.pairs for g in found], dtype=np.uint32, casting="unsafe"),
               np.concatenate([g.links for g in found]))
     return pa.RecordBatch.from_arrays(
         [pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([texts], pa.list_(kind)),
-         *(pa.array([x.tobytes()], pa.binary()) for x in packed)], ["block", "texts", "sizes", "pairs", "links"])
+         *(pa.array([x.data], pa.binary()) for x in packed)], ["block", "texts", "sizes", "pairs", "links"])
 
 
 def cut_text(text: str, size: int) -> list[str]:
@@ -355,11 +363,14 @@ def cut_text(text: str, size: int) -> list[str]:
     return [*out, text[begin:]]
 
 
-def align_long_texts(docs: DataFrame, paths: tuple[str, str], id_type: str, size: int) -> DataFrame:
-    """Columns doc_id and groups (packed; null if the text can't be aligned) of very long texts.
+def align_long_texts(docs: DataFrame, paths: tuple[str, str], id_type: str, size: int, schema: str,
+                     digest: bool) -> DataFrame:
+    """Very long texts, each in a block of its own.
 
     The ranges of a text go to different tasks; three rounds of joins, each of up
-    to 32 neighbours, make one fragment of them.
+    to 32 neighbours, make one fragment of them. The last round also makes the
+    blocks: a second function in its tasks would need Python workers of its own,
+    which stay in memory for the tasks that follow.
     """
     key = f"doc_id {id_type}, version long, copies long, range int"
 
@@ -379,22 +390,30 @@ def align_long_texts(docs: DataFrame, paths: tuple[str, str], id_type: str, size
             yield batch.drop_columns("text").append_column(
                 "fragment", pa.array([pickle.dumps(f) for f in found], pa.binary()))
 
+    def join_all(rows: pa.Table) -> Fragment | None:
+        return reduce(join, map(pickle.loads, rows.sort_by("range")["fragment"].to_pylist()))
+
     def join_neighbours(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("range")
-        joined = reduce(join, map(pickle.loads, rows["fragment"].to_pylist()))
         return pa.table({"doc_id": rows["doc_id"][:1], "version": rows["version"][:1], "copies": rows["copies"][:1],
                          "range": pa.array([rows["range"][0].as_py() // FAN_IN], pa.int32()),
-                         "fragment": pa.array([pickle.dumps(joined)], pa.binary())})
+                         "fragment": pa.array([pickle.dumps(join_all(rows))], pa.binary())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        groups = finish(join_all(rows))
+        for _ in range(rows["copies"][0].as_py()):
+            yield to_block(rows["doc_id"][:1].to_pylist(), [hashed(groups) if digest else groups],
+                           rows["doc_id"].type)
 
     # Repeated rows are aligned once.
     long = docs.groupBy("doc_id", F.xxhash64("text").alias("version")).agg(
         F.count("*").alias("copies"), F.first("text").alias("text"))
     found = (long.mapInArrow(cut, key + ", text string").repartition("doc_id", "version", "range")
              .mapInArrow(read, key + ", fragment binary"))
-    for _ in range(LEVELS):
-        found = (found.groupBy("doc_id", "version", F.floor(F.col("range") / FAN_IN))
-                 .applyInArrow(join_neighbours, key + ", fragment binary"))
-    return found.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), "fragment")
+    neighbours = "doc_id", "version", F.floor(F.col("range") / FAN_IN)
+    for _ in range(LEVELS - 1):
+        found = found.groupBy(*neighbours).applyInArrow(join_neighbours, key + ", fragment binary")
+    return found.groupBy(*neighbours).applyInArrow(pack, schema)
 
 
 def aligned_blocks(docs: DataFrame, path_a: str, path_b: str, digest: bool) -> DataFrame:
@@ -404,32 +423,29 @@ def aligned_blocks(docs: DataFrame, path_a: str, path_b: str, digest: bool) -> D
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, held = [], [], 0
-        for batch in batches:
-            for i, text, groups in zip(batch.column(0).to_pylist(), texts := batch.column(1).to_pylist(),
+        # Few rows at a time become Python strings.
+        for rows in (batch.slice(k, ROWS_AT_A_TIME) for batch in batches for k in range(0, len(batch), ROWS_AT_A_TIME)):
+            id_type = rows.schema.field(0).type
+            for i, text, groups in zip(rows.column(0).to_pylist(), texts := rows.column(1).to_pylist(),
                                        aligner(path_a, path_b).align(texts)):
                 ids.append(i)
                 found.append(hashed(groups) if digest else groups)
                 held += len(text or "") if digest else 4 * len(text or "")
                 if held > BLOCK_BYTES:
-                    yield to_block(ids, found, batch.schema.field(0).type)
-                    ids, found, held = [], [], 0
+                    block, ids, found, held = to_block(ids, found, id_type), [], [], 0
+                    yield block
+                    del block
         # An executor's idle workers would otherwise each hold as much as the busy ones.
         aligner(path_a, path_b).forget()
         if ids:
-            yield to_block(ids, found, batch.schema.field(0).type)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, packed in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                groups = finish(pickle.loads(packed))
-                yield to_block([i], [hashed(groups) if digest else groups], batch.schema.field(0).type)
+            yield to_block(ids, found, id_type)
+        pa.default_memory_pool().release_unused()
 
     size = RANGE_CHARS
     is_long = F.coalesce(F.char_length("text") > size, F.lit(False))
     texts = docs.select("doc_id", "text")
     return (texts.where(~is_long).mapInArrow(align, schema)
-            .unionAll(align_long_texts(texts.where(is_long), (path_a, path_b), id_field, size)
-                      .mapInArrow(pack, schema)))
+            .unionAll(align_long_texts(texts.where(is_long), (path_a, path_b), id_field, size, schema, digest)))
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -452,7 +468,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
     """Columns block, pair and n: in how many texts of the block each pair of ids is linked."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner.cache_clear()
+        free_memory()
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 pairs, n = np.unique(np.frombuffer(packed, np.uint32), return_counts=True)
@@ -483,21 +499,22 @@ def rate_links(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     answers = asked.select("block", "pair").join(counts, "pair")
 
     def rate(block: pa.Table, known: pa.Table) -> pa.Table:
-        aligner.cache_clear()
+        free_memory()
         texts = block["texts"].combine_chunks().flatten()
-        sizes, pairs, links = (np.frombuffer(block[c][0].as_py(), kind).astype(np.int64)
+        sizes, pairs, links = (np.frombuffer(block[c][0].as_buffer(), kind)
                                for c, kind in (("sizes", np.uint32), ("pairs", np.uint32), ("links", np.int64)))
-        order = np.argsort(known["pair"].to_numpy())
-        at = order[np.searchsorted(known["pair"].to_numpy()[order], pairs)] if len(pairs) else pairs
-        ends = np.cumsum(sizes)
-
-        def total(values: np.ndarray) -> pa.Array:
-            sums = np.r_[0, np.cumsum(links * values)]
-            return pa.array(sums[ends] - sums[ends - sizes])
-
-        columns = dict(zip(texts.type.names, texts.flatten()))
-        return pa.table({**columns, "n_best": total(known["best"].to_numpy()[at]),
-                         "count_sum": total(known["n_texts"].to_numpy()[at])})
+        answered = known["pair"].to_numpy().astype(np.uint32)
+        order = np.argsort(answered)
+        answered, best, n_texts = answered[order], *(known[c].to_numpy()[order] for c in ("best", "n_texts"))
+        n_best, count_sum, begin = [], [], 0
+        # One text at a time, since the links of a block take much more room than its distinct pairs.
+        for size in sizes.tolist():
+            own, begin = slice(begin, begin + size), begin + size
+            at = np.searchsorted(answered, pairs[own])
+            n_best.append(int(links[own] @ best[at]))
+            count_sum.append(int(links[own] @ n_texts[at]))
+        return pa.table({**dict(zip(texts.type.names, texts.flatten())),
+                         "n_best": pa.array(n_best, pa.int64()), "count_sum": pa.array(count_sum, pa.int64())})
 
     schema = TEXTS.format(id=docs.schema["doc_id"].dataType.simpleString()) + ", n_best long, count_sum long"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(rate, schema)

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from functools import reduce
 from itertools import accumulate, product
@@ -123,6 +124,14 @@ def test_long_texts_are_cut_at_blanks():
     assert len(ranges) == 4 and " ".join(ranges) == text
 
 
+def test_tasks_need_one_python_worker(spark, paths):
+    # Two Python functions without an exchange between them would run in two workers for each task.
+    plan = align_tokens(documents(spark, ["a b"]), *paths)._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"(InArrow|Exchange|Union|Scan)\b", plan)
+    assert steps.count("InArrow") > 4
+    assert ("InArrow", "InArrow") not in zip(steps, steps[1:])
+
+
 def test_empty_table(spark, paths):
     assert rate_links(documents(spark, []), *paths).collect() == []
     assert rate_links(documents(spark, [None, ""]), *paths).count() == 2
